@@ -185,9 +185,14 @@ def silver(bronze: DataFrame, feed: Feed) -> DataFrame:
     return silver_from_changes(accepted_changes(bronze, feed), feed)
 
 
-def merge_into_silver(stored: DataFrame, change_log: DataFrame, batch_changes: DataFrame, feed: Feed) -> DataFrame:
-    """Apply one batch of accepted changes to stored silver state."""
+def merge_into_silver(
+    stored: DataFrame, batch_changes: DataFrame, feed: Feed, change_log: DataFrame | None = None
+) -> DataFrame:
+    """Apply one batch of accepted changes to stored silver state; a type 2
+    table also needs the retained change log of earlier batches."""
     if feed.scd_type == 2:
+        if change_log is None:
+            raise ValueError(f"{feed.name}: merging into a history needs the change log")
         columns = list(dict.fromkeys([*change_log.columns, *batch_changes.columns]))
         return cdc.merge_history(
             stored,

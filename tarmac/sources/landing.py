@@ -70,11 +70,15 @@ def split_lines(files: DataFrame, path: Column, text: Column, ingest_time: Colum
     return lines.where(F.length("line") > 0)
 
 
+def header_line(text: Column) -> Column:
+    """The first line of a file's text, without byte-order mark or line end."""
+    header = F.substring_index(F.regexp_replace(text, "^" + _BOM, ""), "\n", 1)
+    return F.regexp_replace(header, "\r$", "").alias("header")
+
+
 def distinct_headers(files: DataFrame, text: Column) -> list[str]:
     """The distinct header lines among the files (small: header variants)."""
-    header = F.substring_index(F.regexp_replace(text, "^" + _BOM, ""), "\n", 1)
-    header = F.regexp_replace(header, "\r$", "")
-    return [r[0] for r in files.select(header.alias("h")).distinct().collect()]
+    return [r[0] for r in files.select(header_line(text)).distinct().collect()]
 
 
 def _bind(line: Column, names: Sequence[str], columns: Sequence[str]) -> Column:
@@ -136,3 +140,21 @@ def read_landed(
     wide = widen(columns, headers)
     lines = split_lines(files, F.col("__path"), F.col("__text"), F.col("__time"))
     return parse_lines(lines, headers, wide), wide
+
+
+# Characters a URI path may hold unencoded (RFC 3986 sub-delimiters and a few
+# others); ``url_encode`` escapes them, so they are restored after encoding.
+_URI_PATH_KEEP = {
+    "%2F": "/", "%3A": ":", "%40": "@", "%21": "!", "%24": "$", "%26": "&", "%27": "'",
+    "%28": "(", "%29": ")", "%2A": "*", "%2C": ",", "%3B": ";", "%3D": "=", "%7E": "~",
+}
+
+
+def file_uri(path: Column) -> Column:
+    """Percent-encoded URI of a file path as listed by Spark (spaces and
+    non-ASCII letters escaped), the form lineage columns record."""
+    encoded = F.regexp_replace(F.url_encode(path), r"\+", "%20")
+    encoded = F.regexp_replace(encoded, "%2B", "+")
+    for code, char in _URI_PATH_KEEP.items():
+        encoded = F.regexp_replace(encoded, code, char)
+    return encoded
