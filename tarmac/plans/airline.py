@@ -134,8 +134,10 @@ def cleaned(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 
 def clean_view(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Cleaned rows that pass the drop rules, with the warn rules they fail."""
-    return keep_valid(cleaned(bronze, feed), feed.rules, FAILED_RULES)
+    """Cleaned rows that pass the drop rules, with the warn rules they fail
+    (a feed without warn rules gets no flag column)."""
+    has_warn = any(r.action == WARN for r in feed.rules)
+    return keep_valid(cleaned(bronze, feed), feed.rules, FAILED_RULES if has_warn else None)
 
 
 def rule_metrics(bronze: DataFrame, feed: Feed) -> DataFrame:

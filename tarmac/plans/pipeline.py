@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.airline import DIM_COLUMNS, FEEDS, dimension, fact
+from tarmac.sources.catalog import Published, publish
 from tarmac.sources.storage import Storage
 from tarmac.sources.tables import VersionedTable
 from tarmac.streaming import ingest, silver
@@ -136,3 +137,53 @@ def run(spark: SparkSession, layout: Layout, **ingest_options) -> DataFrame:
         row = spark.range(1).select(F.lit(name).alias("table_name"), n.alias("n_rows"))
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+COMMENTS = {
+    "bookings": "Raw booking lines as landed, with ingest time, source file and rescued lines.",
+    "passengers": "Raw passenger lines as landed, with ingest time, source file and rescued lines.",
+    "flights": "Raw flight lines as landed, with ingest time, source file and rescued lines.",
+    "airports": "Raw airport lines as landed, with ingest time, source file and rescued lines.",
+    "silver_bookings": "Cleaned bookings with full change history; one row per version, [__START_AT, __END_AT).",
+    "silver_passengers": "Cleaned passengers, latest accepted row per passenger_id.",
+    "silver_flights": "Cleaned flights, latest accepted row per flight_id.",
+    "silver_airports": "Cleaned airports, latest accepted row per airport_id.",
+    "fact_bookings": "Current version of every booking; partitioned by booking_date.",
+    "dim_passengers": "Passenger dimension of the bookings star schema.",
+    "dim_flights": "Flight dimension of the bookings star schema.",
+    "dim_airports": "Airport dimension (not joined to the fact: it has no airport key).",
+}
+
+
+def published_tables(spark: SparkSession, layout: Layout) -> list[Published]:
+    out = []
+    for d in FEEDS:
+        spec = layout.ingest_spec(d)
+        schema = spark.createDataFrame([], ingest.bronze_schema(ingest.stored_columns(spark, spec))).schema
+        out.append(Published("bronze", d, spec.table_dir, schema, COMMENTS[d], recursive=True))
+    for d in FEEDS:
+        t = silver.table(spark, layout.silver_spec(d))
+        v = t.latest()
+        if v is not None:
+            name = SILVER_NAMES[d]
+            out.append(Published("silver", name, t.path(v), t.schema(v), COMMENTS[name], FEEDS[d].partition_by))
+    for name in GOLD_TABLES:
+        partition = "booking_date" if name == "fact_bookings" else None
+        t = VersionedTable(spark, layout.gold(name), partition)
+        v = t.latest()
+        if v is not None:
+            out.append(Published("gold", name, t.path(v), t.schema(v), COMMENTS[name], partition))
+    return out
+
+
+def publish_all(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Register every layer's tables for SQL and count each through SQL."""
+    counts = None
+    for table in published_tables(spark, layout):
+        qualified = publish(spark, table)
+        row = spark.sql(
+            f"SELECT '{table.schema}' AS schema_name, '{table.name}' AS table_name, "
+            f"count(*) AS n_rows FROM {qualified}"
+        )
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
