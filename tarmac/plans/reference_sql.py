@@ -250,6 +250,145 @@ SELECT r.read_id, r.read_at, r.principal, r.catalog_name, r.schema_name, r.table
 FROM r LEFT JOIN ok ON ok.read_id = r.read_id
 """
 
+DIM_PASSENGERS_SQL = f"SELECT passenger_id, name, gender, nationality FROM ({SILVER_PASSENGERS_SQL}) AS s"
+DIM_AIRPORTS_SQL = f"SELECT airport_id, airport_name, city, country FROM ({SILVER_AIRPORTS_SQL}) AS s"
+
+REVENUE_BY_NATIONALITY_SQL = f"""
+SELECT p.nationality, count(*) AS n_bookings, count(DISTINCT f.passenger_id) AS n_passengers,
+       {_REVENUE.replace('amount', 'f.amount')} AS revenue
+FROM ({FACT_BOOKINGS_SQL}) AS f LEFT JOIN ({DIM_PASSENGERS_SQL}) AS p ON f.passenger_id = p.passenger_id
+GROUP BY p.nationality
+"""
+
+REVENUE_BY_AIRLINE_MONTH_SQL = f"""
+SELECT d.airline, CAST(date_trunc('month', f.booking_date) AS DATE) AS month, count(*) AS n_bookings,
+       {_REVENUE.replace('amount', 'f.amount')} AS revenue
+FROM ({FACT_BOOKINGS_SQL}) AS f LEFT JOIN ({DIM_FLIGHTS_SQL}) AS d ON f.flight_id = d.flight_id
+GROUP BY 1, 2
+"""
+
+TOP_PASSENGERS_BY_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT passenger_id, count(*) AS n_bookings, {_REVENUE} AS revenue
+  FROM ({FACT_BOOKINGS_SQL}) AS f WHERE passenger_id IS NOT NULL GROUP BY passenger_id),
+r AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, passenger_id) AS rank FROM g WHERE revenue IS NOT NULL)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.passenger_id, p.name, r.n_bookings, r.revenue
+FROM r LEFT JOIN ({DIM_PASSENGERS_SQL}) AS p ON p.passenger_id = r.passenger_id
+WHERE r.rank <= 100
+"""
+
+ORPHAN_BOOKINGS_SQL = f"""
+SELECT * FROM (
+  SELECT f.booking_id, f.flight_id, f.passenger_id,
+         NOT EXISTS (SELECT 1 FROM ({DIM_FLIGHTS_SQL}) d WHERE d.flight_id = f.flight_id) AS missing_flight,
+         NOT EXISTS (SELECT 1 FROM ({DIM_PASSENGERS_SQL}) p WHERE p.passenger_id = f.passenger_id) AS missing_passenger
+  FROM ({FACT_BOOKINGS_SQL}) AS f) AS x
+WHERE missing_flight OR missing_passenger
+"""
+
+INVALID_ROUTE_FLIGHTS_SQL = f"""
+SELECT *, CASE WHEN origin IS NULL OR destination IS NULL THEN 'missing_city' ELSE 'same_city' END AS reason
+FROM ({DIM_FLIGHTS_SQL}) AS d WHERE NOT coalesce(origin != destination, false)
+"""
+
+NEGATIVE_AMOUNT_BOOKINGS_SQL = f"SELECT * FROM ({FACT_BOOKINGS_SQL}) AS f WHERE NOT coalesce(amount >= 0, false)"
+
+FLIGHT_BOOKING_LOAD_SQL = f"""
+WITH g AS (SELECT flight_id, count(*) AS n, {_REVENUE} AS revenue
+           FROM ({FACT_BOOKINGS_SQL}) AS f WHERE flight_id IS NOT NULL GROUP BY flight_id)
+SELECT coalesce(d.flight_id, g.flight_id) AS flight_id, d.flight_id IS NOT NULL AS in_dim,
+       coalesce(g.n, 0) AS n_bookings, g.revenue
+FROM ({DIM_FLIGHTS_SQL}) AS d FULL OUTER JOIN g ON d.flight_id = g.flight_id
+"""
+
+AIRLINE_ROUTE_NETWORK_SQL = f"""
+WITH d AS ({DIM_FLIGHTS_SQL}),
+c AS (SELECT airline, origin AS city FROM d UNION ALL SELECT airline, destination FROM d)
+SELECT n.airline, n.n_flights, n.n_routes, coalesce(k.n_cities, 0) AS n_cities
+FROM (SELECT airline, count(*) AS n_flights,
+             count(DISTINCT CASE WHEN origin IS NOT NULL AND destination IS NOT NULL AND origin != destination
+                                 THEN origin || chr(0) || destination END) AS n_routes
+      FROM d GROUP BY airline) AS n
+LEFT JOIN (SELECT airline, count(DISTINCT city) AS n_cities FROM c GROUP BY airline) AS k
+  ON n.airline IS NOT DISTINCT FROM k.airline
+"""
+
+BOOKINGS_STAR_SQL = f"""
+SELECT f.booking_id, f.booking_date, f.amount, f.flight_id, d.airline, d.origin, d.destination, d.flight_date,
+       f.passenger_id, p.name, p.gender, p.nationality
+FROM ({FACT_BOOKINGS_SQL}) AS f
+LEFT JOIN ({DIM_FLIGHTS_SQL}) AS d ON f.flight_id = d.flight_id
+LEFT JOIN ({DIM_PASSENGERS_SQL}) AS p ON f.passenger_id = p.passenger_id
+"""
+
+BOOKING_HISTORY_AS_OF_SQL = f"""
+SELECT booking_id, passenger_id, flight_id, amount, booking_date, status, __START_AT
+FROM ({SILVER_BOOKINGS_SQL}) AS s
+WHERE __START_AT <= TIMESTAMPTZ '2025-02-15 00:00:00+00'
+  AND (__END_AT IS NULL OR TIMESTAMPTZ '2025-02-15 00:00:00+00' < __END_AT)
+"""
+
+BOOKING_CHANGE_SUMMARY_SQL = f"""
+WITH h AS (SELECT *, lag(amount) OVER w AS prev_amount, row_number() OVER w AS pos
+           FROM ({SILVER_BOOKINGS_SQL}) AS s WINDOW w AS (PARTITION BY booking_id ORDER BY __START_AT))
+SELECT booking_id, count(*) AS n_versions, min(__START_AT) AS first_start,
+       max(CASE WHEN __END_AT IS NULL THEN __START_AT END) AS current_start,
+       first(amount ORDER BY __START_AT) AS first_amount, last(amount ORDER BY __START_AT) AS current_amount,
+       count(*) FILTER (WHERE pos > 1 AND prev_amount IS DISTINCT FROM amount) AS amount_changes
+FROM h GROUP BY booking_id
+"""
+
+BOOKING_STATUS_TRANSITIONS_SQL = f"""
+SELECT from_status, to_status, count(*) AS n_transitions FROM (
+  SELECT lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS pos
+  FROM ({SILVER_BOOKINGS_SQL}) AS s WINDOW w AS (PARTITION BY booking_id ORDER BY __START_AT)) AS t
+WHERE pos > 1 GROUP BY 1, 2
+"""
+
+AIRPORT_CITY_COLLISIONS_SQL = f"""
+SELECT city, count(*) AS n_airports, list_sort(list(airport_id)) AS airport_ids
+FROM ({DIM_AIRPORTS_SQL}) AS a GROUP BY city HAVING count(*) >= 2
+"""
+
+EVENTS_DEDUP_CHANGES_SQL = """
+SELECT event_id, ts, user_id, event_type, value, props, seq_day FROM (
+  SELECT *, date_trunc('day', ts) AS seq_day,
+         row_number() OVER (PARTITION BY user_id, date_trunc('day', ts)
+                            ORDER BY event_id DESC NULLS LAST, event_type DESC NULLS LAST,
+                                     value DESC NULLS LAST, props DESC NULLS LAST, ts DESC) AS rn
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) AS x
+WHERE rn = 1
+"""
+
+EVENTS_HISTORY_DAY_TIES_SQL = EVENTS_TYPE_HISTORY_SQL.replace(
+    "FROM events WHERE", "FROM (SELECT * EXCLUDE (ts), date_trunc('day', ts)::TIMESTAMP AS ts FROM events) AS e WHERE"
+).replace("ORDER BY event_id DESC NULLS LAST,", "ORDER BY event_id DESC NULLS LAST,", 1)
+
+FILE_INGEST_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{d}' AS dataset, source_file, min(last_updated) AS last_updated, count(*) AS n_rows,
+       count(*) FILTER (WHERE {k} IS NULL) AS n_null_key, count(_rescued_data) AS n_rescued,
+       count(*) - count(DISTINCT to_json(r)) AS n_duplicates
+FROM (SELECT *, struct_pack(*COLUMNS(*)) AS r FROM raw_{d}) AS t GROUP BY source_file"""
+    for d, k in (("bookings", "booking_id"), ("passengers", "passenger_id"), ("flights", "flight_id"),
+                 ("airports", "airport_id"))
+)
+
+RESCUED_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{d}' AS dataset, source_file, count(_rescued_data) AS n_rescued, count(*) AS n_rows,
+       min(_rescued_data) AS sample_line
+FROM raw_{d} GROUP BY source_file HAVING count(_rescued_data) > 0"""
+    for d in ("bookings", "passengers", "flights", "airports")
+)
+
+DENIED_READS_BY_PRINCIPAL_SQL = f"""
+SELECT principal, lower(schema_name) AS schema_name, count(*) AS n_reads,
+       count(*) FILTER (WHERE NOT allowed) AS n_denied, max(CASE WHEN NOT allowed THEN read_at END) AS last_denied_at
+FROM ({ACCESS_AUDIT_SQL}) AS a GROUP BY 1, 2
+"""
+
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -270,4 +409,24 @@ REFERENCE_SQL = {
     "stale_landing_files": STALE_LANDING_FILES_SQL,
     "effective_privileges": EFFECTIVE_PRIVILEGES_SQL,
     "access_audit": ACCESS_AUDIT_SQL,
+    "dim_passengers": DIM_PASSENGERS_SQL,
+    "dim_airports": DIM_AIRPORTS_SQL,
+    "revenue_by_nationality": REVENUE_BY_NATIONALITY_SQL,
+    "revenue_by_airline_month": REVENUE_BY_AIRLINE_MONTH_SQL,
+    "top_passengers_by_revenue": TOP_PASSENGERS_BY_REVENUE_SQL,
+    "orphan_bookings": ORPHAN_BOOKINGS_SQL,
+    "invalid_route_flights": INVALID_ROUTE_FLIGHTS_SQL,
+    "negative_amount_bookings": NEGATIVE_AMOUNT_BOOKINGS_SQL,
+    "flight_booking_load": FLIGHT_BOOKING_LOAD_SQL,
+    "airline_route_network": AIRLINE_ROUTE_NETWORK_SQL,
+    "bookings_star": BOOKINGS_STAR_SQL,
+    "booking_history_as_of": BOOKING_HISTORY_AS_OF_SQL,
+    "booking_change_summary": BOOKING_CHANGE_SUMMARY_SQL,
+    "booking_status_transitions": BOOKING_STATUS_TRANSITIONS_SQL,
+    "airport_city_collisions": AIRPORT_CITY_COLLISIONS_SQL,
+    "events_dedup_changes": EVENTS_DEDUP_CHANGES_SQL,
+    "events_history_day_ties": EVENTS_HISTORY_DAY_TIES_SQL,
+    "file_ingest_report": FILE_INGEST_REPORT_SQL,
+    "rescued_rows_report": RESCUED_ROWS_REPORT_SQL,
+    "denied_reads_by_principal": DENIED_READS_BY_PRINCIPAL_SQL,
 }

@@ -27,6 +27,26 @@ JOBS = {
     "stale_landing_files": feed_reports.stale_landing_files,
     "effective_privileges": governance.effective_privileges,
     "access_audit": governance.access_audit,
+    "dim_passengers": gold.dim_passengers,
+    "dim_airports": gold.dim_airports,
+    "revenue_by_nationality": gold.revenue_by_nationality,
+    "revenue_by_airline_month": gold.revenue_by_airline_month,
+    "top_passengers_by_revenue": gold.top_passengers_by_revenue,
+    "orphan_bookings": gold.orphan_bookings,
+    "invalid_route_flights": gold.invalid_route_flights,
+    "negative_amount_bookings": gold.negative_amount_bookings,
+    "flight_booking_load": gold.flight_booking_load,
+    "airline_route_network": gold.airline_route_network,
+    "bookings_star": gold.bookings_star,
+    "booking_history_as_of": gold.booking_history_as_of,
+    "booking_change_summary": feed_reports.booking_change_summary,
+    "booking_status_transitions": feed_reports.booking_status_transitions,
+    "airport_city_collisions": feed_reports.airport_city_collisions,
+    "events_dedup_changes": events.events_dedup_changes,
+    "events_history_day_ties": events.events_history_day_ties,
+    "file_ingest_report": feed_reports.file_ingest_report,
+    "rescued_rows_report": feed_reports.rescued_rows_report,
+    "denied_reads_by_principal": governance.denied_reads_by_principal,
 }
 
 
@@ -37,7 +57,9 @@ def test_matches_reference_sql(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["silver_bookings", "revenue_by_airline", "quality_rule_metrics",
-                                  "silver_passengers", "access_audit", "events_type_history"])
+                                  "silver_passengers", "access_audit", "events_type_history",
+                                  "file_ingest_report", "bookings_star", "events_dedup_changes",
+                                  "booking_change_summary", "flight_booking_load", "top_passengers_by_revenue"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).collect()
     assert_same(got, duckdb_rows(odd_dir, REFERENCE_SQL[name]))
