@@ -18,8 +18,9 @@ with a NULL key or sequence are left out.
 
 Skew: ``dedup`` and ``latest`` are aggregations, so Spark combines a hot key's
 rows map-side before the shuffle. ``history`` first deduplicates (a resent
-file collapses to one row per sequence value) and then sequences each key in a
-window.
+file collapses to one row per sequence value) and then sequences each key; with
+a ``bucket`` expression the sequencing is split per (key, bucket), so no single
+task has to order all changes of a hot key.
 """
 
 from __future__ import annotations
@@ -89,6 +90,7 @@ def history(
     tie_break: Sequence[str] = (),
     start_col: str = START_AT,
     end_col: str = END_AT,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Type 2: one row per version of each key.
 
@@ -98,10 +100,17 @@ def history(
     change, ``end_col`` the next version's start (NULL while open). ``carry``
     columns take their values from the version's last change.
 
+    ``bucket`` (an expression over the sequence, such as its day) splits each
+    key's changes into ordered buckets that are sequenced in separate tasks,
+    so a key holding a large share of all changes is spread over many tasks;
+    see ``_bucketed_history``. Without it each key is sequenced in one task.
+
     Output columns: keys, tracked, carry, start_col, end_col.
     """
     keys, tracked, carry = list(keys), list(tracked), list(carry)
     d = dedup(df, keys, sequence, tie_break)
+    if bucket is not None:
+        return _bucketed_history(d, keys, sequence, tracked, carry, start_col, end_col, bucket)
     by_seq = Window.partitionBy(*keys).orderBy(sequence)
     trk = F.struct(*tracked)
     prev = F.lag(trk).over(by_seq)
@@ -121,6 +130,72 @@ def history(
     return versions.select(*cols, start_col, end_col)
 
 
+def _bucketed_history(
+    d: DataFrame,
+    keys: list[str],
+    sequence: str,
+    tracked: list[str],
+    carry: list[str],
+    start_col: str,
+    end_col: str,
+    bucket: Column,
+) -> DataFrame:
+    """Two-level sequencing of deduplicated changes.
+
+    Row-level windows run per (key, bucket); what crosses a bucket boundary
+    (the previous bucket's last tracked values, the next bucket's first version
+    start, the latest earlier version start) comes from one summary row per
+    (key, bucket), whose windows per key are small. Equivalent to the
+    single-window form for any monotone bucket expression.
+    """
+    seq = F.col(sequence)
+    d = d.withColumn("__g", bucket).withColumn("__t", F.struct(*tracked))
+    in_bucket = Window.partitionBy(*keys, "__g").orderBy(sequence)
+    by_bucket = Window.partitionBy(*keys).orderBy("__g")
+
+    # 1. Change detection: compare with the previous row, across buckets too.
+    last_t = d.groupBy(*keys, "__g").agg(F.max_by("__t", seq).alias("__last_t"))
+    last_t = last_t.select(*keys, "__g", F.lag("__last_t").over(by_bucket).alias("__prev_bucket_t"))
+    d = d.withColumn("__prev_local", F.lag("__t").over(in_bucket)).withColumn(
+        "__rn", F.row_number().over(in_bucket)
+    )
+    d = d.join(last_t, [*keys, "__g"])
+    prev = F.when(F.col("__rn") == 1, F.col("__prev_bucket_t")).otherwise(F.col("__prev_local"))
+    d = d.withColumn("__new", prev.isNull() | ~prev.eqNullSafe(F.col("__t")))
+
+    # 2. Version starts per bucket, and their neighbours in other buckets.
+    starts_of = F.when(F.col("__new"), seq)
+    summary = d.groupBy(*keys, "__g").agg(F.min(starts_of).alias("__first_start"), F.max(starts_of).alias("__last_start"))
+    summary = summary.select(
+        *keys, "__g",
+        F.first("__first_start", ignorenulls=True).over(
+            by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("__next_bucket_start"),
+        F.last("__last_start", ignorenulls=True).over(
+            by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev_bucket_start"),
+    )
+    d = d.join(summary, [*keys, "__g"])
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__vstart", F.coalesce(F.last(starts_of, ignorenulls=True).over(running),
+                                            F.col("__prev_bucket_start")))
+
+    # 3. One row per version: its start row, end, and carried values of its last row.
+    starts = d.where(F.col("__new")).select(
+        *keys, "__g", "__t", "__next_bucket_start", seq.alias(start_col)
+    )
+    starts = starts.withColumn(
+        end_col,
+        F.coalesce(F.lead(start_col).over(Window.partitionBy(*keys, "__g").orderBy(start_col)),
+                   F.col("__next_bucket_start")),
+    )
+    cols = [*keys, *[F.col(f"__t.{c}").alias(c) for c in tracked]]
+    if carry:
+        last_rows = d.groupBy(*keys, "__vstart").agg(F.max_by(F.struct(*carry), seq).alias("__c"))
+        last_rows = last_rows.withColumnRenamed("__vstart", start_col)
+        starts = starts.join(last_rows, [*keys, start_col])
+        cols += [F.col(f"__c.{c}").alias(c) for c in carry]
+    return starts.select(*cols, start_col, end_col)
+
+
 def current(hist: DataFrame, end_col: str = END_AT) -> DataFrame:
     """Open versions of a type 2 history: one per key."""
     return hist.where(F.col(end_col).isNull())
@@ -169,6 +244,7 @@ def merge_history(
     tie_break: Sequence[str] = (),
     start_col: str = START_AT,
     end_col: str = END_AT,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Apply a batch of changes to a stored type 2 history.
 
@@ -181,7 +257,7 @@ def merge_history(
     touched = _touched(batch, keys)
     kept = stored.join(touched, keys, "left_anti")
     changes = change_log.join(touched, keys, "left_semi").unionByName(batch, allowMissingColumns=True)
-    redo = history(changes, keys, sequence, tracked, carry, tie_break, start_col, end_col)
+    redo = history(changes, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
     return kept.unionByName(redo, allowMissingColumns=True)
 
 

@@ -7,7 +7,7 @@ keep the greatest row by event_id, event_type, value, props (then ts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cdc
@@ -34,8 +34,14 @@ def events_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.latest(read_events(spark, data_dir), KEYS, "ts", TIE_BREAK)
 
 
-def type_history(events: DataFrame, sequence: str = "ts") -> DataFrame:
-    return cdc.history(events, KEYS, sequence, TRACKED, tie_break=TIE_BREAK)
+def bucket_of(sequence: str, unit: str = "day") -> Column:
+    """Sequencing bucket: a user's changes are ordered per (user, ``unit``), so
+    one very active user does not end up sorted in a single task."""
+    return F.date_trunc(unit, F.col(sequence))
+
+
+def type_history(events: DataFrame, sequence: str = "ts", unit: str = "day") -> DataFrame:
+    return cdc.history(events, KEYS, sequence, TRACKED, tie_break=TIE_BREAK, bucket=bucket_of(sequence, unit))
 
 
 def events_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +50,13 @@ def events_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_history_day_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = with_day_sequence(read_events(spark, data_dir))
-    return type_history(daily, "seq_day")
+    return type_history(daily, "seq_day", unit="week")
 
 
 def events_history_untracked(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_events(spark, data_dir)
-    return cdc.history(events, KEYS, "ts", TRACKED, carry=["event_id", "ts", "value", "props"], tie_break=TIE_BREAK)
+    return cdc.history(events, KEYS, "ts", TRACKED, carry=["event_id", "ts", "value", "props"], tie_break=TIE_BREAK,
+                       bucket=bucket_of("ts"))
 
 
 def events_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:

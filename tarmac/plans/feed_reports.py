@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.plans.airline import FEEDS, LAST_UPDATED, RESCUED, SOURCE_FILE, Lake, cdc, read_raw
+from tarmac.plans.airline import FEEDS, LAST_UPDATED, RESCUED, SOURCE_FILE, Lake, cdc, history_bucket, read_raw
 from tarmac.sources import landing
 
 
@@ -241,7 +241,8 @@ def flight_reschedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose date changed after first publication (versions of flight_date)."""
     feed = FEEDS["flights"]
     changes = Lake.from_raw(spark, data_dir).clean_view("flights").drop("failed_rules")
-    hist = cdc.history(changes, [feed.key], LAST_UPDATED, tracked=["flight_date"], tie_break=[SOURCE_FILE])
+    hist = cdc.history(changes, [feed.key], LAST_UPDATED, tracked=["flight_date"], tie_break=[SOURCE_FILE],
+                       bucket=history_bucket())
     return hist.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min_by("flight_date", cdc.START_AT).alias("first_date"),

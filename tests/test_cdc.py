@@ -118,3 +118,20 @@ def test_as_of(spark):
     hist = _apply(spark, "A@1, B@5, C@9")
     at = cdc.as_of(hist, F.lit(5).cast("bigint")).collect()
     assert [(r.v, r["__START_AT"]) for r in at] == [("B", 5)]
+
+
+def test_bucketed_history_equals_single_window(spark):
+    rng = random.Random(5)
+    # One hot key holding most rows, plus cold keys; buckets of 10 sequence units.
+    rows = [("HOT" if rng.random() < 0.6 else f"K{rng.randrange(6)}", rng.choice(["a", "b", "c", None]),
+             rng.randrange(200)) for _ in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("x", F.col("s") * 2)
+    plain = cdc.history(df, ["k"], "s", ["v"], carry=["x"])
+    bucketed = cdc.history(df, ["k"], "s", ["v"], carry=["x"], bucket=(F.col("s") / 10).cast("bigint"))
+    assert sorted((tuple(r) for r in bucketed.collect()), key=repr) == sorted(
+        (tuple(r) for r in plain.collect()), key=repr)
+    merged = cdc.merge_history(
+        cdc.history(df.where("s < 100"), ["k"], "s", ["v"], carry=["x"]), df.where("s < 100"),
+        df.where("s >= 100"), ["k"], "s", ["v"], carry=["x"], bucket=(F.col("s") / 7).cast("bigint"))
+    assert sorted((tuple(r) for r in merged.collect()), key=repr) == sorted(
+        (tuple(r) for r in plain.collect()), key=repr)
