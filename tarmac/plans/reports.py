@@ -177,13 +177,15 @@ def distinct_passengers_by_airline(fact: DataFrame, dim_flights: DataFrame, lg_c
 def top_routes(fact: DataFrame, dim_flights: DataFrame, share: float = 0.01) -> DataFrame:
     """Routes holding at least ``share`` of current bookings, in one pass over the fact.
 
-    Counts are combined per flight map-side, rolled up per route, and the total
-    comes from the same route aggregate; the reported counts are exact.
+    Counts are combined per flight map-side and rolled up per route; the total
+    is a scalar subquery over the same per-flight aggregate (Spark reuses its
+    shuffle), so the fact is scanned once and no step gathers all routes into
+    one task. The reported counts are exact.
     """
-    joined = _with_flight(fact.groupBy("flight_id").agg(F.count(F.lit(1)).alias("__n")), dim_flights, *ROUTE)
-    per_route = joined.groupBy(*ROUTE).agg(F.sum("__n").alias("__n"))
-    per_route = per_route.withColumn("__total", F.sum("__n").over(Window.partitionBy()))
+    per_flight = fact.groupBy("flight_id").agg(F.count(F.lit(1)).alias("__n"))
+    total = per_flight.select(F.sum("__n")).scalar()
+    per_route = _with_flight(per_flight, dim_flights, *ROUTE).groupBy(*ROUTE).agg(F.sum("__n").alias("__n"))
     hot = per_route.where(
-        F.col("origin").isNotNull() & F.col("destination").isNotNull() & (F.col("__n") >= F.col("__total") * share)
+        F.col("origin").isNotNull() & F.col("destination").isNotNull() & (F.col("__n") >= total * share)
     )
     return hot.select(*ROUTE, F.col("__n").cast("double").alias("est_bookings"))
