@@ -261,6 +261,25 @@ def merge_history(
     return kept.unionByName(redo, allowMissingColumns=True)
 
 
+def skip_changing_commits(changes: DataFrame, keys: Sequence[str], commit: Sequence[str]) -> DataFrame:
+    """Read a change feed as append-only: keep whole commits that only add new
+    keys, skip whole commits holding any key seen in an earlier commit.
+
+    ``commit`` names the columns identifying a commit, in commit order (for
+    example a commit number, or ingest time then file). Only (key, commit)
+    pairs are shuffled, once, partitioned by key; the skipped-commit list is
+    as small as the number of commits.
+    """
+    keys, commit = list(keys), list(commit)
+    order = F.struct(*commit)
+    pairs = _non_null(changes, keys).select(*keys, order.alias("__c")).distinct()
+    pairs = pairs.withColumn("__first", F.min("__c").over(Window.partitionBy(*keys)))
+    changing = pairs.where(F.col("__c") > F.col("__first")).select(
+        *[F.col(f"__c.{c}").alias(c) for c in commit]
+    ).distinct()
+    return changes.join(changing, commit, "left_anti").select(*changes.columns)
+
+
 def compact_log(changes: DataFrame, keys: Sequence[str], sequence: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Reduce a change log to what rebuilds need: one row per key and sequence value."""
     return dedup(changes, keys, sequence, tie_break)

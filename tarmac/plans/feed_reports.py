@@ -147,18 +147,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_only_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the commits (source files, in ingest order) that only add keys.
-
-    A commit changes existing rows when one of its keys appeared in an earlier
-    commit; such commits are skipped whole, as an append-only reader must.
-    """
+    """Bronze bookings read as an append-only feed: each source file is a
+    commit (ordered by ingest time, then file); commits that repeat an earlier
+    booking are skipped whole."""
     raw = read_raw(spark, data_dir, FEEDS["bookings"])
-    commit = F.struct(F.col(LAST_UPDATED), F.col(SOURCE_FILE))
-    pairs = raw.where(F.col("booking_id").isNotNull()).select("booking_id", commit.alias("__c")).distinct()
-    pairs = pairs.withColumn("__first", F.min("__c").over(Window.partitionBy("booking_id")))
-    changing = pairs.where(F.col("__c") > F.col("__first")).select(F.col("__c")[SOURCE_FILE].alias(SOURCE_FILE))
-    changing = changing.distinct()
-    return raw.join(changing, SOURCE_FILE, "left_anti").select(*raw.columns)
+    return cdc.skip_changing_commits(raw, ["booking_id"], [LAST_UPDATED, SOURCE_FILE])
 
 
 # ------------------------------------------------------------------ landing files

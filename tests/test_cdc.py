@@ -135,3 +135,12 @@ def test_bucketed_history_equals_single_window(spark):
         df.where("s >= 100"), ["k"], "s", ["v"], carry=["x"], bucket=(F.col("s") / 7).cast("bigint"))
     assert sorted((tuple(r) for r in merged.collect()), key=repr) == sorted(
         (tuple(r) for r in plain.collect()), key=repr)
+
+
+def test_append_only_reader_skips_changing_commits(spark):
+    feed = spark.createDataFrame(
+        [(1, "insert", 1), (1, "insert", 2), (2, "update", 1), (2, "insert", 3), (3, "delete", 2), (4, "insert", 4)],
+        "commit_id bigint, op string, id bigint",
+    )
+    kept = cdc.skip_changing_commits(feed, ["id"], ["commit_id"])
+    assert sorted(r.id for r in kept.collect()) == [1, 2, 4]
