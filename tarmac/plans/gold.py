@@ -166,3 +166,12 @@ def booking_history_as_of(spark: SparkSession, data_dir: str, instant: str = "20
     return cdc.as_of(hist, at).select(
         "booking_id", "passenger_id", "flight_id", "amount", "booking_date", "status", cdc.START_AT
     )
+
+
+def revenue_by_airline_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-02-15T00:00:00Z") -> DataFrame:
+    """Revenue per airline restated as the bookings stood at ``instant`` (the
+    version of each booking valid then), against today's flight dimension."""
+    lake = _lake(spark, data_dir)
+    at = F.lit(instant).cast("timestamp")
+    then = cdc.as_of(lake.silver("bookings"), at).select("booking_id", "flight_id", "passenger_id", "amount")
+    return reports.revenue_by_airline(then, lake.dim("flights"))

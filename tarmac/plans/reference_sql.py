@@ -389,6 +389,12 @@ FROM ({ACCESS_AUDIT_SQL}) AS a GROUP BY 1, 2
 """
 
 
+REVENUE_BY_AIRLINE_AS_OF_SQL = f"""
+SELECT d.airline, count(*) AS n_bookings, {_REVENUE.replace('amount', 'f.amount')} AS revenue
+FROM ({BOOKING_HISTORY_AS_OF_SQL}) AS f LEFT JOIN ({DIM_FLIGHTS_SQL}) AS d ON f.flight_id = d.flight_id
+GROUP BY d.airline
+"""
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -429,4 +435,5 @@ REFERENCE_SQL = {
     "file_ingest_report": FILE_INGEST_REPORT_SQL,
     "rescued_rows_report": RESCUED_ROWS_REPORT_SQL,
     "denied_reads_by_principal": DENIED_READS_BY_PRINCIPAL_SQL,
+    "revenue_by_airline_as_of": REVENUE_BY_AIRLINE_AS_OF_SQL,
 }

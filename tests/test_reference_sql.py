@@ -47,6 +47,7 @@ JOBS = {
     "file_ingest_report": feed_reports.file_ingest_report,
     "rescued_rows_report": feed_reports.rescued_rows_report,
     "denied_reads_by_principal": governance.denied_reads_by_principal,
+    "revenue_by_airline_as_of": gold.revenue_by_airline_as_of,
 }
 
 
