@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tarmac.session import ensure_checkpoint_dir
+
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
@@ -108,9 +110,9 @@ def history(
     Output columns: keys, tracked, carry, start_col, end_col.
     """
     keys, tracked, carry = list(keys), list(tracked), list(carry)
-    d = dedup(df, keys, sequence, tie_break)
     if bucket is not None:
-        return _bucketed_history(d, keys, sequence, tracked, carry, start_col, end_col, bucket)
+        return _bucketed_history(df, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
+    d = dedup(df, keys, sequence, tie_break)
     by_seq = Window.partitionBy(*keys).orderBy(sequence)
     trk = F.struct(*tracked)
     prev = F.lag(trk).over(by_seq)
@@ -131,34 +133,46 @@ def history(
 
 
 def _bucketed_history(
-    d: DataFrame,
+    df: DataFrame,
     keys: list[str],
     sequence: str,
     tracked: list[str],
     carry: list[str],
+    tie_break: Sequence[str],
     start_col: str,
     end_col: str,
     bucket: Column,
 ) -> DataFrame:
-    """Two-level sequencing of deduplicated changes.
-
-    Row-level windows run per (key, bucket); what crosses a bucket boundary
-    (the previous bucket's last tracked values, the next bucket's first version
-    start, the latest earlier version start) comes from one summary row per
-    (key, bucket), whose windows per key are small. Equivalent to the
-    single-window form for any monotone bucket expression.
+    """Two-level sequencing of changes.
+
+    Rows are shuffled once, by (key, bucket); ties on a sequence value and the
+    row-level windows are resolved inside that partitioning. What crosses a
+    bucket boundary (the previous bucket's last tracked values, the next
+    bucket's first version start, the latest earlier version start) comes from
+    one summary row per (key, bucket), whose windows per key are small.
+    Equivalent to the single-window form for any bucket expression that does
+    not decrease with the sequence.
     """
     seq = F.col(sequence)
-    d = d.withColumn("__g", bucket).withColumn("__t", F.struct(*tracked))
+    df = _non_null(df, [*keys, sequence])
+    tie = _tie_order(df, [*keys, sequence], tie_break)
+    d = df.withColumn("__g", bucket).repartition(*keys, "__g")
+    same_seq = Window.partitionBy(*keys, "__g", sequence).orderBy(tie.desc())
+    d = d.withColumn("__dup", F.row_number().over(same_seq)).where(F.col("__dup") == 1).drop("__dup")
+    d = d.withColumn("__t", F.struct(*tracked))
     in_bucket = Window.partitionBy(*keys, "__g").orderBy(sequence)
     by_bucket = Window.partitionBy(*keys).orderBy("__g")
 
     # 1. Change detection: compare with the previous row, across buckets too.
-    last_t = d.groupBy(*keys, "__g").agg(F.max_by("__t", seq).alias("__last_t"))
-    last_t = last_t.select(*keys, "__g", F.lag("__last_t").over(by_bucket).alias("__prev_bucket_t"))
     d = d.withColumn("__prev_local", F.lag("__t").over(in_bucket)).withColumn(
         "__rn", F.row_number().over(in_bucket)
     )
+    # The row-level frame feeds several summaries; materialize it once in the
+    # shared checkpoint folder instead of re-sorting it for every branch.
+    ensure_checkpoint_dir(d.sparkSession)
+    d = d.checkpoint(eager=True)
+    last_t = d.groupBy(*keys, "__g").agg(F.max_by("__t", seq).alias("__last_t"))
+    last_t = last_t.select(*keys, "__g", F.lag("__last_t").over(by_bucket).alias("__prev_bucket_t"))
     d = d.join(last_t, [*keys, "__g"])
     prev = F.when(F.col("__rn") == 1, F.col("__prev_bucket_t")).otherwise(F.col("__prev_local"))
     d = d.withColumn("__new", prev.isNull() | ~prev.eqNullSafe(F.col("__t")))

@@ -168,15 +168,14 @@ def accepted_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
     return clean_view(bronze, feed).drop(FAILED_RULES)
 
 
-def history_bucket() -> Column:
-    """Type 2 histories are sequenced per key and ingest day, so a booking sent
-    in a large share of all files is spread over many tasks."""
-    return F.date_trunc("day", F.col(LAST_UPDATED))
-
-
 def silver_from_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """Type 1 latest state or type 2 history of accepted changes, sequenced by
-    ingest time with the source file as first tie-break."""
+    ingest time with the source file as first tie-break.
+
+    The sequence is the ingest time of a row's file, so after the map-side
+    deduplication a key has at most one row per landed file; even a key sent
+    in every file is sequenced in one task without the bucketed scan.
+    """
     if feed.scd_type == 2:
         return cdc.history(
             changes,
@@ -185,7 +184,6 @@ def silver_from_changes(changes: DataFrame, feed: Feed) -> DataFrame:
             tracked=tracked_columns(changes.columns, feed),
             carry=[LAST_UPDATED, SOURCE_FILE],
             tie_break=[SOURCE_FILE],
-            bucket=history_bucket(),
         )
     return cdc.latest(changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
 
@@ -212,7 +210,6 @@ def merge_into_silver(
             tracked=tracked_columns(columns, feed),
             carry=[LAST_UPDATED, SOURCE_FILE],
             tie_break=[SOURCE_FILE],
-            bucket=history_bucket(),
         )
     return cdc.merge_latest(stored, batch_changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
 

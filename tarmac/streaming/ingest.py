@@ -207,7 +207,8 @@ def read_bronze(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     """The bronze table under the dataset's widened schema (columns a batch
     did not carry read as NULL)."""
     schema = bronze_schema(stored_columns(spark, spec))
-    if not Storage(spark).list_files(spec.table_dir):
+    folders = Storage(spark).list_dirs(spec.table_dir)
+    if not any(f.startswith((BatchTable.PREFIX, "import-")) for f in folders):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(spec.table_dir)
 
