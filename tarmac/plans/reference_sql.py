@@ -395,6 +395,107 @@ FROM ({BOOKING_HISTORY_AS_OF_SQL}) AS f LEFT JOIN ({DIM_FLIGHTS_SQL}) AS d ON f.
 GROUP BY d.airline
 """
 
+HOT_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT * FROM (
+  SELECT '{table}' AS table_name, '{column}' AS column_name,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, {column}) AS INTEGER) AS rank,
+         {column} AS value, count(*) AS n_rows,
+         count(*) / (SELECT count(*) FROM {table}) AS share
+  FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}) AS x
+WHERE rank <= 5"""
+    for table, column in (("raw_bookings", "booking_id"), ("raw_bookings", "passenger_id"),
+                          ("raw_bookings", "flight_id"), ("raw_passengers", "passenger_id"),
+                          ("raw_flights", "flight_id"))
+)
+
+DUPLICATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{d}' AS dataset, count(*) AS n_rows, count(DISTINCT to_json(r)) AS n_distinct,
+       count(*) - count(DISTINCT to_json(r)) AS n_duplicate,
+       (SELECT count(DISTINCT {k}) FROM (SELECT source_file, {k} FROM raw_{d} WHERE {k} IS NOT NULL
+                                         GROUP BY ALL HAVING count(*) >= 2) AS k) AS n_keys_repeated_in_file
+FROM (SELECT struct_pack(*COLUMNS(*)) AS r FROM raw_{d}) AS t"""
+    for d, k in (("bookings", "booking_id"), ("passengers", "passenger_id"), ("flights", "flight_id"),
+                 ("airports", "airport_id"))
+)
+
+
+def _quarantine(dataset: str, key: str, table: str, cleaned: str, rules: list[tuple[str, str, bool]]) -> str:
+    failed = ", ".join(f"CASE WHEN NOT coalesce({p}, false) THEN '{n}' END" for n, p, _ in rules)
+    dropped = " OR ".join(f"NOT coalesce({p}, false)" for _, p, drop in rules if drop)
+    return f"""
+SELECT '{dataset}' AS dataset, {key} AS record_key, source_file, last_updated, _rescued_data AS raw_line,
+       list_filter([{failed}], lambda x: x IS NOT NULL) AS failed_rules
+FROM (SELECT {cleaned}, source_file, last_updated, _rescued_data FROM {table}) AS t
+WHERE {dropped}"""
+
+
+QUALITY_QUARANTINE_SQL = " UNION ALL ".join([
+    _quarantine("bookings", "booking_id", "raw_bookings", _BOOKINGS_CLEANED,
+                [("valid_booking_id", "booking_id IS NOT NULL", True), ("valid_price", "amount >= 0", False)]),
+    _quarantine("passengers", "passenger_id", "raw_passengers", _PASSENGERS_CLEANED,
+                [("valid_passenger_id", "passenger_id IS NOT NULL", True), ("valid_name", "name IS NOT NULL", True),
+                 ("valid_gender", "gender IN ('Male', 'Female', 'Other')", False)]),
+    _quarantine("flights", "flight_id", "raw_flights", _FLIGHTS_CLEANED,
+                [("valid_flight_id", "flight_id IS NOT NULL", True),
+                 ("valid_flight_date", "flight_date IS NOT NULL", True),
+                 ("valid_route", "origin != destination", False)]),
+    _quarantine("airports", "airport_id", "raw_airports", _AIRPORTS_CLEANED,
+                [("valid_airport_id", "airport_id IS NOT NULL", True),
+                 ("valid_airport_name", "airport_name IS NOT NULL", True),
+                 ("valid_airport_city", "city IS NOT NULL", True),
+                 ("valid_airport_country", "country IS NOT NULL", True)]),
+])
+
+APPEND_ONLY_COMMITS_SQL = """
+WITH c AS (SELECT DISTINCT booking_id, last_updated, source_file FROM raw_bookings WHERE booking_id IS NOT NULL),
+f AS (SELECT *, min((last_updated, source_file)) OVER (PARTITION BY booking_id) AS first_commit FROM c),
+changing AS (SELECT DISTINCT source_file FROM f WHERE (last_updated, source_file) > first_commit)
+SELECT * FROM raw_bookings WHERE source_file NOT IN (SELECT source_file FROM changing)
+"""
+
+FLIGHT_RESCHEDULES_SQL = f"""
+WITH c AS ({FLIGHTS_CLEAN_VIEW_SQL}),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id, last_updated
+                                                  ORDER BY source_file DESC NULLS LAST, airline DESC NULLS LAST,
+                                                           origin DESC NULLS LAST, destination DESC NULLS LAST,
+                                                           flight_date DESC NULLS LAST) AS rn FROM c) AS x
+      WHERE rn = 1),
+f AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(flight_date) OVER w IS NOT DISTINCT FROM flight_date
+                     THEN 0 ELSE 1 END AS is_new
+      FROM d WINDOW w AS (PARTITION BY flight_id ORDER BY last_updated))
+SELECT flight_id, sum(is_new) AS n_versions, first(flight_date ORDER BY last_updated) AS first_date,
+       last(flight_date ORDER BY last_updated) AS current_date
+FROM f GROUP BY flight_id HAVING sum(is_new) >= 2
+"""
+
+RESENT_FILES_SQL = """
+WITH r AS (SELECT DISTINCT source_file, last_updated,
+                  to_json(struct_pack(booking_id, passenger_id, flight_id, amount, booking_date, status,
+                                      _rescued_data)) AS line
+           FROM raw_bookings),
+f AS (SELECT source_file, min(last_updated) AS last_updated, count(*) AS n_distinct_rows,
+             list(line ORDER BY line) AS content FROM r GROUP BY source_file),
+o AS (SELECT *, first(source_file) OVER (PARTITION BY content ORDER BY last_updated, source_file) AS original_file,
+             row_number() OVER (PARTITION BY content ORDER BY last_updated, source_file) AS pos FROM f)
+SELECT source_file, last_updated, original_file, n_distinct_rows FROM o WHERE pos > 1
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH h AS (
+  SELECT file_path, dataset, landed_at,
+         regexp_replace(regexp_replace(split_part(regexp_replace(body, '^\ufeff', ''), chr(10), 1), chr(13) || '$', ''),
+                        '"', '', 'g') AS header
+  FROM landing_files),
+n AS (SELECT file_path, dataset, landed_at, unnest(string_split(lower(header), ',')) AS column_name
+      FROM h WHERE header != ''),
+headed AS (SELECT dataset, count(*) AS n FROM h WHERE header != '' GROUP BY dataset)
+SELECT n.dataset, column_name, arg_min(file_path, (landed_at, file_path)) AS first_file, min(landed_at) AS first_landed_at,
+       count(*) AS n_files, headed.n - count(*) AS n_files_without
+FROM n JOIN headed ON headed.dataset = n.dataset GROUP BY n.dataset, column_name, headed.n
+"""
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -436,4 +537,11 @@ REFERENCE_SQL = {
     "rescued_rows_report": RESCUED_ROWS_REPORT_SQL,
     "denied_reads_by_principal": DENIED_READS_BY_PRINCIPAL_SQL,
     "revenue_by_airline_as_of": REVENUE_BY_AIRLINE_AS_OF_SQL,
+    "hot_key_report": HOT_KEY_REPORT_SQL,
+    "duplicate_rows_report": DUPLICATE_ROWS_REPORT_SQL,
+    "quality_quarantine": QUALITY_QUARANTINE_SQL,
+    "append_only_commits": APPEND_ONLY_COMMITS_SQL,
+    "flight_reschedules": FLIGHT_RESCHEDULES_SQL,
+    "resent_files": RESENT_FILES_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
 }
