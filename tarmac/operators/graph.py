@@ -3,7 +3,8 @@
 Each round joins the newest frontier of (source, target) pairs with the edge
 list and keeps pairs not reached before; round ``k`` finds every pair whose
 shortest path has ``k`` edges. The number of rounds is the graph's diameter,
-and each round's result is checkpointed so lineage stays short.
+and each round's new pairs are checkpointed, so lineage stays short and
+earlier rounds are never recomputed.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_roun
         fresh = fresh.checkpoint()
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh).checkpoint()
+        # ``known`` stays a union of checkpointed rounds: short lineage, and
+        # earlier rounds are never rewritten.
+        known = known.unionByName(fresh)
         frontier = fresh
     return known
