@@ -11,10 +11,12 @@ repeats a file. Each micro-batch:
 3. parses every line by its file's header (``tarmac.sources.landing``) and adds
    lineage: ``last_updated`` (ingest time) and ``source_file`` (file URI);
 4. publishes the rows as one batch folder of the bronze ``BatchTable``, and a
-   manifest of the files it took in.
+   manifest of the files it took in (Spark's file scan skips zero-byte files,
+   which hold no rows, so they are absent from the manifest).
 
 ``maxFilesPerTrigger`` bounds what one batch reads; ``maxFileAge`` is set very
-high so a late copy with an old modification time is still picked up.
+high so a late copy with an old modification time is still picked up. One
+stream writes each dataset's table; run a dataset's ingestion from one place.
 """
 
 from __future__ import annotations
