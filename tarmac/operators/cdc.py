@@ -93,6 +93,7 @@ def history(
     start_col: str = START_AT,
     end_col: str = END_AT,
     bucket: Column | None = None,
+    combine_repeats: bool = True,
 ) -> DataFrame:
     """Type 2: one row per version of each key.
 
@@ -107,12 +108,25 @@ def history(
     so a key holding a large share of all changes is spread over many tasks;
     see ``_bucketed_history``. Without it each key is sequenced in one task.
 
+    ``combine_repeats`` collapses identical rows with a map-side hash
+    aggregation first; pass False when the input is already free of repeats.
+
     Output columns: keys, tracked, carry, start_col, end_col.
     """
     keys, tracked, carry = list(keys), list(tracked), list(carry)
     if bucket is not None:
         return _bucketed_history(df, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
-    d = dedup(df, keys, sequence, tie_break)
+    # Repeated rows collapse in a hash aggregation combined map-side; the
+    # remaining ties on a sequence value are resolved in the same per-key
+    # partitioning and sort order as the version windows, so the rows are
+    # sorted once.
+    df = _non_null(df, [*keys, sequence])
+    tie = _tie_order(df, [*keys, sequence], tie_break)
+    by_seq_tie = Window.partitionBy(*keys).orderBy(F.col(sequence).asc(), tie.desc())
+    has_map = any(isinstance(f.dataType, MapType) for f in df.schema.fields)
+    combined = df.distinct() if combine_repeats and not has_map else df
+    d = combined.withColumn("__prev_seq", F.lag(sequence).over(by_seq_tie))
+    d = d.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(sequence))).drop("__prev_seq")
     by_seq = Window.partitionBy(*keys).orderBy(sequence)
     trk = F.struct(*tracked)
     prev = F.lag(trk).over(by_seq)

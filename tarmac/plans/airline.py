@@ -168,7 +168,7 @@ def accepted_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
     return clean_view(bronze, feed).drop(FAILED_RULES)
 
 
-def silver_from_changes(changes: DataFrame, feed: Feed) -> DataFrame:
+def silver_from_changes(changes: DataFrame, feed: Feed, combine_repeats: bool = True) -> DataFrame:
     """Type 1 latest state or type 2 history of accepted changes, sequenced by
     ingest time with the source file as first tie-break.
 
@@ -184,12 +184,17 @@ def silver_from_changes(changes: DataFrame, feed: Feed) -> DataFrame:
             tracked=tracked_columns(changes.columns, feed),
             carry=[LAST_UPDATED, SOURCE_FILE],
             tie_break=[SOURCE_FILE],
+            combine_repeats=combine_repeats,
         )
     return cdc.latest(changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
 
 
 def silver(bronze: DataFrame, feed: Feed) -> DataFrame:
-    return silver_from_changes(accepted_changes(bronze, feed), feed)
+    """Silver state from bronze rows. Exact repeats of a bronze row (repeated
+    lines, resent files with the same ingest time) cannot change the state, so
+    they are collapsed first by a map-side hash aggregation; the cleaning then
+    runs after that shuffle, spread over all reducers."""
+    return silver_from_changes(accepted_changes(bronze.distinct(), feed), feed, combine_repeats=False)
 
 
 def merge_into_silver(
