@@ -128,7 +128,8 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each file gets an order-independent fingerprint of its distinct rows: the
     row count and two sums of 64-bit row hashes with different salts. Files are
-    then grouped by fingerprint, so no file is compared with every other.
+    then grouped by fingerprint, so no file is compared with every other; each
+    candidate is finally verified row by row against its original only.
     """
     raw = read_raw(spark, data_dir, FEEDS["bookings"])
     row_text = F.to_json(F.struct(*CONTENT_COLUMNS))
@@ -143,7 +144,15 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = per_file.withColumn("original_file", F.first(SOURCE_FILE).over(by_content)).withColumn(
         "__pos", F.row_number().over(by_content)
     )
-    return ranked.where(F.col("__pos") > 1).select(SOURCE_FILE, LAST_UPDATED, "original_file", "n_distinct_rows")
+    candidates = ranked.where(F.col("__pos") > 1).select(SOURCE_FILE, LAST_UPDATED, "original_file", "n_distinct_rows")
+    # Same row count and every row of the resend found in the original: equal sets.
+    lines = rows.select(SOURCE_FILE, "__row")
+    originals = lines.withColumnRenamed(SOURCE_FILE, "original_file")
+    matched = candidates.select(SOURCE_FILE, "original_file").join(lines, SOURCE_FILE).join(
+        originals, ["original_file", "__row"]
+    ).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("__matched"))
+    verified = candidates.join(matched, SOURCE_FILE).where(F.col("__matched") == F.col("n_distinct_rows"))
+    return verified.select(SOURCE_FILE, LAST_UPDATED, "original_file", "n_distinct_rows")
 
 
 def append_only_commits(spark: SparkSession, data_dir: str) -> DataFrame:
