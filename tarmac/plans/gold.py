@@ -175,3 +175,8 @@ def revenue_by_airline_as_of(spark: SparkSession, data_dir: str, instant: str =
     at = F.lit(instant).cast("timestamp")
     then = cdc.as_of(lake.silver("bookings"), at).select("booking_id", "flight_id", "passenger_id", "amount")
     return reports.revenue_by_airline(then, lake.dim("flights"))
+
+
+def daily_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time fact: bookings and revenue as they stood at the end of each day."""
+    return reports.daily_snapshot(_lake(spark, data_dir).silver("bookings"))

@@ -496,6 +496,25 @@ SELECT n.dataset, column_name, arg_min(file_path, (landed_at, file_path)) AS fir
 FROM n JOIN headed ON headed.dataset = n.dataset GROUP BY n.dataset, column_name, headed.n
 """
 
+def _ceil_day(ts: str) -> str:
+    return (f"CASE WHEN date_trunc('day', {ts}) = {ts} THEN date_trunc('day', {ts}) "
+            f"ELSE date_trunc('day', {ts}) + INTERVAL 1 DAY END")
+
+
+DAILY_FACT_SNAPSHOT_SQL = f"""
+WITH h AS ({SILVER_BOOKINGS_SQL}),
+b AS (SELECT min({_ceil_day("__START_AT - INTERVAL 1 DAY")}) AS lo,
+             max(greatest({_ceil_day("__START_AT - INTERVAL 1 DAY")},
+                          coalesce({_ceil_day("__END_AT - INTERVAL 1 DAY")}, {_ceil_day("__START_AT - INTERVAL 1 DAY")}))) AS hi
+      FROM h),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day FROM b)
+SELECT CAST(days.day AS DATE) AS snapshot_date, count(h.booking_id) AS n_bookings,
+       sum(round(CAST(h.amount AS DECIMAL(38, 6)), 2))::DOUBLE AS revenue
+FROM days LEFT JOIN h ON h.__START_AT <= days.day + INTERVAL 1 DAY
+                     AND (h.__END_AT IS NULL OR days.day + INTERVAL 1 DAY < h.__END_AT)
+GROUP BY days.day
+"""
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -544,4 +563,5 @@ REFERENCE_SQL = {
     "flight_reschedules": FLIGHT_RESCHEDULES_SQL,
     "resent_files": RESENT_FILES_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "daily_fact_snapshot": DAILY_FACT_SNAPSHOT_SQL,
 }

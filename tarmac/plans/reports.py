@@ -189,3 +189,44 @@ def top_routes(fact: DataFrame, dim_flights: DataFrame, share: float = 0.01) ->
         F.col("origin").isNotNull() & F.col("destination").isNotNull() & (F.col("__n") >= total * share)
     )
     return hot.select(*ROUTE, F.col("__n").cast("double").alias("est_bookings"))
+
+
+def _next_midnight_at_or_after(ts):
+    """The first midnight at or after ``ts`` (``ts`` itself when it is one)."""
+    day = F.date_trunc("day", ts)
+    return F.when(day == ts, day).otherwise(day + F.expr("INTERVAL 1 DAY"))
+
+
+def daily_snapshot(history: DataFrame, start_col: str = "__START_AT", end_col: str = "__END_AT") -> DataFrame:
+    """Current bookings and revenue as they stood at the end of every day.
+
+    A version counts for day D when it is valid at D's end (the next midnight
+    t): start <= t < end. Instead of joining every day to every version (a
+    range join), each version adds +1 and its amount from its first such day
+    and subtracts them after its last one; per-day deltas are combined
+    map-side and a running sum over the (few) days yields the snapshot. Days
+    run from the first to the last change, gaps included.
+    """
+    one_day = F.expr("INTERVAL 1 DAY")
+    first_day = _next_midnight_at_or_after(F.col(start_col) - one_day)
+    stop_day = _next_midnight_at_or_after(F.col(end_col) - one_day)
+    amount = cents("amount")
+    plus = history.select(first_day.alias("day"), F.lit(1).alias("n"), amount.alias("rev"),
+                          F.col("amount").isNotNull().cast("int").alias("k"))
+    minus = history.where(F.col(end_col).isNotNull()).select(
+        stop_day.alias("day"), F.lit(-1).alias("n"), (-amount).alias("rev"),
+        (-F.col("amount").isNotNull().cast("int")).alias("k"))
+    deltas = plus.unionByName(minus).groupBy("day").agg(
+        F.sum("n").alias("n"), F.sum("rev").alias("rev"), F.sum("k").alias("k"))
+    bounds = history.agg(F.min(first_day).alias("lo"), F.max(F.greatest(first_day, stop_day)).alias("hi"))
+    days = bounds.select(F.explode(F.sequence("lo", "hi", one_day)).alias("day"))
+    filled = days.join(deltas, "day", "left").fillna(0, ["n", "k"])
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = filled.select(
+        F.to_date("day").alias("snapshot_date"),
+        F.sum("n").over(running).alias("n_bookings"),
+        F.sum(F.coalesce("rev", F.lit(0).cast("decimal(38,2)"))).over(running).alias("__rev"),
+        F.sum("k").over(running).alias("__k"),
+    )
+    return out.select("snapshot_date", "n_bookings",
+                      F.when(F.col("__k") > 0, F.col("__rev")).cast("double").alias("revenue"))

@@ -55,6 +55,7 @@ JOBS = {
     "flight_reschedules": feed_reports.flight_reschedules,
     "resent_files": feed_reports.resent_files,
     "schema_drift_report": feed_reports.schema_drift_report,
+    "daily_fact_snapshot": gold.daily_fact_snapshot,
 }
 
 
