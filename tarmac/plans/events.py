@@ -61,3 +61,30 @@ def events_history_untracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current(events_type_history(spark, data_dir)).select("user_id", "event_type", cdc.START_AT)
+
+
+def apply_type_history_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of events into the stored event-type history under
+    ``root`` (history versions plus the retained change log). A batch id that
+    was already applied is skipped, so replays change nothing."""
+    from tarmac.sources.tables import BatchTable, VersionedTable
+
+    history = VersionedTable(spark, f"{root}/history")
+    log = BatchTable(spark, f"{root}/changes")
+    if history.has_version(batch_id):
+        return
+    stored = history.read(below=batch_id)
+    earlier = log.read(below=batch_id)
+    log.append(cdc.compact_log(batch, KEYS, "ts", TIE_BREAK), batch_id)
+    if stored is None or earlier is None:
+        merged = cdc.history(batch, KEYS, "ts", TRACKED, tie_break=TIE_BREAK, bucket=bucket_of("ts"))
+    else:
+        merged = cdc.merge_history(stored, earlier, batch, KEYS, "ts", TRACKED, tie_break=TIE_BREAK,
+                                   bucket=bucket_of("ts"))
+    history.write(merged, batch_id)
+
+
+def stored_type_history(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.sources.tables import VersionedTable
+
+    return VersionedTable(spark, f"{root}/history").read().select("user_id", "event_type", cdc.START_AT, cdc.END_AT)

@@ -220,3 +220,17 @@ def read_manifest(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     if m is None:
         return spark.createDataFrame([], "batch_id bigint, source_file string, last_updated timestamp, length bigint")
     return m
+
+
+def ingest_report(spark: SparkSession, specs: Sequence[IngestSpec]) -> DataFrame:
+    """Per dataset: landed files (empty and header-only ones included, counted
+    from the landing folder), rows in its bronze table, and rescued rows."""
+    rows = None
+    for spec in specs:
+        n_files = len([p for p, _ in Storage(spark).list_files(spec.landing_dir) if p.endswith(".csv")])
+        row = read_bronze(spark, spec).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count(landing.RESCUED).alias("n_rescued")
+        ).select(F.lit(spec.dataset).alias("dataset"), F.lit(n_files).cast("bigint").alias("n_files"),
+                 "n_rows", "n_rescued")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
