@@ -93,3 +93,33 @@ def refresh_report(spark: SparkSession, spec: RevenueSpec) -> None:
 
 def read_report(spark: SparkSession, spec: RevenueSpec) -> DataFrame | None:
     return VersionedTable(spark, spec.report).read()
+
+
+def start(
+    spark: SparkSession,
+    spec: RevenueSpec,
+    bookings_schema: str,
+    flights_schema: str,
+    bookings_per_trigger: int | None = None,
+    flights_per_trigger: int | None = None,
+    on_bookings_batch=None,
+):
+    """Start the booking and flight silver streams with the report maintained
+    after every batch of either; returns (bookings query, flights query).
+    ``on_bookings_batch`` runs after the report update of each booking batch."""
+    from tarmac.streaming import silver
+
+    def after_bookings(batch_id: int) -> None:
+        apply_bookings_batch(spark, spec, batch_id)
+        refresh_report(spark, spec)
+        if on_bookings_batch is not None:
+            on_bookings_batch(batch_id)
+
+    def after_flights(batch_id: int) -> None:
+        refresh_report(spark, spec)
+
+    flights = silver.start(spark, spec.flights, flights_schema, max_files_per_trigger=flights_per_trigger,
+                           on_batch_written=after_flights)
+    bookings = silver.start(spark, spec.bookings, bookings_schema, max_files_per_trigger=bookings_per_trigger,
+                            on_batch_written=after_bookings)
+    return bookings, flights

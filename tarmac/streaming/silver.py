@@ -135,3 +135,13 @@ def read_metrics(spark: SparkSession, spec: SilverSpec) -> DataFrame | None:
 
 def read_quarantine(spark: SparkSession, spec: SilverSpec) -> DataFrame | None:
     return BatchTable(spark, spec.quarantine_dir).read()
+
+
+def metric_totals(spark: SparkSession, spec: SilverSpec) -> DataFrame | None:
+    """Rule counts summed over every recorded batch (each batch id once)."""
+    m = read_metrics(spark, spec)
+    if m is None:
+        return None
+    return m.groupBy("dataset", "rule", "action").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_failed").alias("n_failed"), F.sum("n_null").alias("n_null")
+    )
