@@ -193,8 +193,9 @@ def silver(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Silver state from bronze rows. Exact repeats of a bronze row (repeated
     lines, resent files with the same ingest time) cannot change the state, so
     they are collapsed first by a map-side hash aggregation; the cleaning then
-    runs after that shuffle, spread over all reducers."""
-    return silver_from_changes(accepted_changes(bronze.distinct(), feed), feed, combine_repeats=False)
+    runs after that shuffle, spread over all reducers. The rescue column is
+    not read: silver never uses it."""
+    return silver_from_changes(accepted_changes(bronze.drop(RESCUED).distinct(), feed), feed, combine_repeats=False)
 
 
 def merge_into_silver(
