@@ -7,6 +7,8 @@ verified word by word.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,7 +47,7 @@ class Windows:
     def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an item's window, and the items found."""
         known = self.words.get
-        ids = np.fromiter((known(w, 0) for w in words), dtype=np.int32, count=len(words))
+        ids = np.fromiter(map(known, words, repeat(0)), dtype=np.int32, count=len(words))
         hit, items = np.zeros(len(ids), dtype=bool), set()
         edges = np.flatnonzero(np.diff(ids != 0, prepend=False, append=False)).reshape(-1, 2)
         for length, hashes in self.hashes.items():

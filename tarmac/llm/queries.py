@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (capture_archive, decontaminate, exact_dedup, license_scan, line_quality, mixing, secret_scan,
-                        simhash, toxicity)
+from tarmac.llm import (capture_archive, decontaminate, exact_dedup, license_scan, line_quality, mixing, repeated_text,
+                        secret_scan, simhash, toxicity)
 from tarmac.llm.common import held_out, stored, table
 from tarmac.session import scratch_dir
 
@@ -82,3 +82,11 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "start", F.length("value").alias("length"),
         F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"), F.sha2("value", 256).alias("value_sha256"),
         "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur more than once."""
+    found = repeated_text.remove_repeats(table(spark, data_dir, "documents"), length=400, keep_first=False)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", gone.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
