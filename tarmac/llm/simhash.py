@@ -118,7 +118,7 @@ def _links(filed: DataFrame, max_bits: int, *key: str) -> DataFrame:
         _spanning_links(max_bits), "a long, b long")
 
 
-def close_prints(prints: DataFrame, max_bits: int, crowd: int = 20_000) -> DataFrame:
+def close_prints(prints: DataFrame, max_bits: int, crowd: int) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints up to ``max_bits`` bits apart.
 
     Members of a key with more than ``crowd`` fingerprints are filed again under
@@ -138,7 +138,7 @@ def close_prints(prints: DataFrame, max_bits: int, crowd: int = 20_000) -> DataF
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                *, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+                *, shingle: int = 3, max_bits: int = 3, crowd: int = 20_000) -> DataFrame:
     """The near-duplicate group of every document: ``id, print, component``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
@@ -149,7 +149,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = stored(fingerprints(docs, id_col, text_col, shingle), "prints")
     distinct = stored(rows.where("id is not null").groupBy("print").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "distinct-prints")
-    groups = components(close_prints(distinct.select("id", "print"), max_bits))
+    groups = components(close_prints(distinct.select("id", "print"), max_bits, crowd))
     # Only prints that stand for several documents need a look-up.
     several = distinct.join(groups, distinct["id"] == groups["node"], "left").where("n > 1 or node is not null").select(
         "print", F.coalesce("component", "id").alias("component"))
