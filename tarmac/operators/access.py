@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 ALL = "ALL PRIVILEGES"
 # The privileges ALL PRIVILEGES stands for.
 PRIVILEGES = ("USE CATALOG", "USE SCHEMA", "SELECT", "MODIFY")
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def expand(grant_log: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def effective(grant_log: DataFrame) -> DataFrame:
     )
 
 
-def _held_at(reads: DataFrame, held: DataFrame, securable: Column, privilege: str, flag: str, small: bool) -> DataFrame:
+def _held_at(reads: DataFrame, held: DataFrame, securable: Column, privilege: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the read's principal held ``privilege`` on
     ``securable`` at read time. Intervals of one key do not overlap, so the left
     join matches at most one row and never repeats a read."""
@@ -71,8 +70,6 @@ def _held_at(reads: DataFrame, held: DataFrame, securable: Column, privilege: st
         F.col("principal").alias("__hp"), F.col("securable").alias("__hs"),
         "valid_from", "valid_to", F.lit(True).alias(flag),
     )
-    if small:
-        h = F.broadcast(h)
     cond = (
         (F.col("principal") == F.col("__hp"))
         & (securable == F.col("__hs"))
@@ -83,12 +80,11 @@ def _held_at(reads: DataFrame, held: DataFrame, securable: Column, privilege: st
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def audit(reads: DataFrame, grant_log: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def audit(reads: DataFrame, grant_log: DataFrame) -> DataFrame:
     """``reads`` (read_id, read_at, principal, catalog_name, schema_name,
     table_name) plus ``allowed``."""
     iv = intervals(grant_log)
     held = iv.where(F.col("action") == "GRANT")
-    small = grant_log.count() * len(PRIVILEGES) <= broadcast_limit
     cat = F.lower("catalog_name")
     sch = F.concat_ws(".", cat, F.lower("schema_name"))
     tbl = F.concat_ws(".", sch, F.lower("table_name"))
@@ -102,7 +98,7 @@ def audit(reads: DataFrame, grant_log: DataFrame, broadcast_limit: int = BROADCA
     ]
     out = reads
     for securable, privilege, flag in checks:
-        out = _held_at(out, held, securable, privilege, flag, small)
+        out = _held_at(out, held, securable, privilege, flag)
     allowed = (
         F.col("principal").isNotNull()
         & F.col("__c")

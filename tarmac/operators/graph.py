@@ -9,13 +9,15 @@ earlier rounds are never recomputed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.session import ensure_checkpoint_dir
 
 
-def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All ordered pairs (from_node, to_node) with to_node reachable from
     from_node, and the fewest edges between them; a node is not paired with
     itself. ``edges`` may hold repeats and self-loops."""
@@ -26,7 +28,7 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_roun
     ).distinct().checkpoint()
     known = e.select(F.col("a").alias("from_node"), F.col("b").alias("to_node"), F.lit(1).alias("hops"))
     frontier = known
-    for level in range(2, max_rounds + 1):
+    for level in count(2):
         step = frontier.join(e, frontier["to_node"] == e["a"]).select(
             "from_node", F.col("b").alias("to_node")
         ).where(F.col("from_node") != F.col("to_node")).distinct()

@@ -168,15 +168,16 @@ def accepted_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
     return clean_view(bronze, feed).drop(FAILED_RULES)
 
 
-def silver_from_changes(changes: DataFrame, feed: Feed, combine_repeats: bool = True) -> DataFrame:
+def silver_from_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """Type 1 latest state or type 2 history of accepted changes, sequenced by
     ingest time with the source file as first tie-break.
 
-    The sequence is the ingest time of a row's file, so after the map-side
-    deduplication a key has at most one row per landed file; even a key sent
-    in every file is sequenced in one task without the bucketed scan.
+    Changes that share a key and an ingest time are reduced to one first, which
+    combines map-side, so even a key sent many times in every file enters the
+    version windows with one row per ingest time.
     """
     if feed.scd_type == 2:
+        changes = cdc.dedup(changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
         return cdc.history(
             changes,
             keys=[feed.key],
@@ -184,18 +185,14 @@ def silver_from_changes(changes: DataFrame, feed: Feed, combine_repeats: bool =
             tracked=tracked_columns(changes.columns, feed),
             carry=[LAST_UPDATED, SOURCE_FILE],
             tie_break=[SOURCE_FILE],
-            combine_repeats=combine_repeats,
+            combine_repeats=False,
         )
     return cdc.latest(changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
 
 
 def silver(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Silver state from bronze rows. Exact repeats of a bronze row (repeated
-    lines, resent files with the same ingest time) cannot change the state, so
-    they are collapsed first by a map-side hash aggregation; the cleaning then
-    runs after that shuffle, spread over all reducers. The rescue column is
-    not read: silver never uses it."""
-    return silver_from_changes(accepted_changes(bronze.drop(RESCUED).distinct(), feed), feed, combine_repeats=False)
+    """Silver state from bronze rows. The rescue column is not read: silver never uses it."""
+    return silver_from_changes(accepted_changes(bronze.drop(RESCUED), feed), feed)
 
 
 def merge_into_silver(

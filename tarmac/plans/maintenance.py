@@ -40,7 +40,7 @@ def compact(table: VersionedTable) -> int:
     current = table.latest()
     if current is None:
         raise ValueError(f"nothing to compact under {table.root}")
-    table.write(table.read(current), current + 1, balanced=True)
+    table.write(table.read(current), current + 1, balanced=True, batch_id=table.last_batch())
     return current + 1
 
 

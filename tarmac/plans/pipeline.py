@@ -71,6 +71,8 @@ def build_silver(spark: SparkSession, layout: Layout, **options) -> None:
     """Merge new bronze rows into every silver table, one stream per table."""
     queries = []
     for d in FEEDS:
+        # A feed that has not landed yet is an empty table, not an error.
+        Storage(spark).mkdirs(layout.silver_spec(d).bronze_dir)
         bronze_schema = ingest.bronze_schema(ingest.stored_columns(spark, layout.ingest_spec(d)))
         queries.append(silver.start(spark, layout.silver_spec(d), bronze_schema, **options))
     for q in queries:
@@ -101,10 +103,12 @@ def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, str]:
     """Rewrite gold from the latest silver versions as new gold versions; a
     table whose silver input has not changed keeps its current version."""
     storage = Storage(spark)
-    inputs = _silver_versions(spark, layout)
+    versions = _silver_versions(spark, layout)
     published = {}
     for name, df in _gold_frames(spark, layout).items():
         partition = "booking_date" if name == "fact_bookings" else None
+        source = "bookings" if name == "fact_bookings" else name.removeprefix("dim_")
+        inputs = {source: versions[source]}
         table = VersionedTable(spark, layout.gold(name), partition)
         current = table.latest()
         if current is not None:

@@ -29,6 +29,8 @@ def publish(spark: SparkSession, table: Published) -> str:
     Dropping an external table removes only the catalog entry, not the data."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{table.schema}`")
     qualified = f"`{table.schema}`.`{table.name}`"
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "MANAGED":
+        raise ValueError(f"{qualified} is a managed table: dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     fields = [f for f in table.table_schema.fields if f.name != table.partition_by]
     if table.partition_by:

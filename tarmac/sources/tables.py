@@ -27,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 from tarmac.sources.storage import Storage
 
 SCHEMA_FILE = "_schema.json"
+BATCH_FILE = "_batch.json"  # the last batch a table version holds
 
 
 def widen_schema(schemas: list[StructType]) -> StructType:
@@ -40,7 +41,7 @@ def widen_schema(schemas: list[StructType]) -> StructType:
 
 def _write_folder(
     spark: SparkSession, df: DataFrame, root: str, final_name: str,
-    partition_by: str | None = None, balanced: bool = True,
+    partition_by: str | None = None, balanced: bool = True, batch_id: int | None = None,
 ) -> str:
     store = Storage(spark)
     final = f"{root}/{final_name}"
@@ -57,6 +58,8 @@ def _write_folder(
         writer = writer.partitionBy(partition_by)
     writer.parquet(tmp)
     store.write_text(f"{tmp}/{SCHEMA_FILE}", df.schema.json())
+    if batch_id is not None:
+        store.write_json(f"{tmp}/{BATCH_FILE}", batch_id)
     if not store.rename(tmp, final) and not store.exists(final):
         raise RuntimeError(f"could not publish {final}")
     return final
@@ -133,9 +136,16 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return self.storage.exists(self.path(version))
 
-    def write(self, df: DataFrame, version: int, balanced: bool = True) -> str:
-        """Publish ``df`` as ``version``; an existing version is left as it is."""
-        return _write_folder(self.spark, df, self.root, self.name(version), self.partition_by, balanced)
+    def write(self, df: DataFrame, version: int, balanced: bool = True, batch_id: int | None = None) -> str:
+        """Publish ``df`` as ``version``; an existing version is left as it is.
+        ``batch_id`` names the last batch it holds, published with the data."""
+        return _write_folder(self.spark, df, self.root, self.name(version), self.partition_by, balanced, batch_id)
+
+    def last_batch(self) -> int | None:
+        """The last batch applied to the table. It is kept apart from version
+        numbers, since rewrites such as compaction make versions too."""
+        current = self.latest()
+        return None if current is None else self.storage.read_json(f"{self.path(current)}/{BATCH_FILE}", current)
 
     def schema(self, version: int) -> StructType | None:
         return _folder_schema(self.spark, self.path(version))

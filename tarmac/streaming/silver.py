@@ -71,7 +71,8 @@ def table(spark: SparkSession, spec: SilverSpec) -> VersionedTable:
 def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_id: int) -> bool:
     """Apply one batch of bronze rows; returns False when it was already applied."""
     silver = table(spark, spec)
-    if silver.has_version(batch_id):
+    applied, version = silver.last_batch(), silver.latest()
+    if applied is not None and batch_id <= applied:
         return False
     feed = spec.feed
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,7 +81,7 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
         BatchTable(spark, spec.metrics_dir).append(metrics, batch_id)
         BatchTable(spark, spec.quarantine_dir).append(quarantined(batch, feed), batch_id)
         changes = accepted_changes(batch, feed)
-        stored = silver.read(below=batch_id)
+        stored = silver.read()
         if feed.scd_type == 2:
             log = BatchTable(spark, spec.change_log)
             earlier = log.read(below=batch_id)
@@ -91,7 +92,7 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
                 merged = merge_into_silver(stored, changes, feed, earlier)
         else:
             merged = silver_from_changes(changes, feed) if stored is None else merge_into_silver(stored, changes, feed)
-        silver.write(merged, batch_id)
+        silver.write(merged, 0 if version is None else version + 1, batch_id=batch_id)
     finally:
         batch.unpersist()
     return True
@@ -111,6 +112,8 @@ def start(
     Spark records the batch as done.
     """
     reader = spark.readStream.schema(bronze_schema).option("recursiveFileLookup", "true")
+    # Bronze files count as new whatever their age; the checkpoint alone says what was read.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(spec.bronze_dir)
