@@ -7,6 +7,11 @@ smallest piece form a zone and travel as one snippet. Zones with equal text are
 by their hashes; for the others a task sorts the suffixes of a group of snippets and
 takes the longest previous factor of each from the smaller positions next to it in
 suffix order: one as long as a window marks a later copy.
+
+A piece of common boilerplate can gather more different snippets than a task should sort.
+Such zones are halved by how far their windows reach to the left of the piece, and dealt
+out anew by the longer text that the windows of a half have in common, until every group is
+small. Equal windows always fall into the same half, so none is missed.
 """
 
 from __future__ import annotations
@@ -31,17 +36,28 @@ def _u64(data: bytes, count: int, order: str) -> np.ndarray:
     return np.ndarray(count, dtype=f"{order}u8", buffer=data, strides=(1,)).astype(np.uint64)
 
 
+def piece_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of every 16-byte piece of ``data``."""
+    count = len(data) - PIECE + 1
+    hashes = _u64(data, count, "<") * np.uint64(0x9E3779B185EBCA87)
+    hashes ^= hashes >> np.uint64(31)
+    hashes += _u64(data[8:], count, "<")
+    hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _digest(data: bytes, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(data, seed) - (1 << 63)
+
+
 def zones(text: bytes, length: int, step: int = 1 << 21) -> Iterator[tuple[int, int, int, int]]:
     """``start, stop, key, content`` of every zone; its windows start at ``start <= s < stop``."""
     for begin in range(0, len(text) - length + 1, step):
         data = text[begin:begin + step + length - 1]
-        count = len(data) - PIECE + 1
-        hashes = _u64(data, count, "<") * np.uint64(0x9E3779B185EBCA87)
-        hashes ^= hashes >> np.uint64(31)
-        hashes += _u64(data[8:], count, "<")
-        hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
-        hashes ^= hashes >> np.uint64(29)
-        least, width, size = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(count, dtype=np.uint64), length - PIECE + 1, 1
+        hashes = piece_hashes(data)
+        least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+        width, size = length - PIECE + 1, 1
         while size * 2 <= width:
             least, size = np.minimum(least[:-size], least[size:]), size * 2
         if width > size:
@@ -50,7 +66,7 @@ def zones(text: bytes, length: int, step: int = 1 << 21) -> Iterator[tuple[int,
         edges = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), len(at)]
         keys = hashes.view(np.int64)[at[edges[:-1]]].tolist()
         for a, b, key in zip(edges, edges[1:], keys):
-            yield begin + a, begin + b, key, xxhash.xxh64_intdigest(data[a:b - 1 + length]) - (1 << 63)
+            yield begin + a, begin + b, key, _digest(data[a:b - 1 + length])
 
 
 def suffix_ranks(data: bytes, depth: int) -> np.ndarray:
@@ -124,23 +140,76 @@ def _match(length: int, most: int = 1 << 21):
     return run
 
 
-def _match_crowds(snippets: DataFrame, length: int) -> DataFrame:
-    """The same for groups too large for a task: every window is a row, found by its 128-bit hash."""
+def _repeated(found: DataFrame, purpose: str) -> DataFrame:
+    """Zones whose key occurs again; ``mixed`` tells whether the texts of the key differ."""
+    keys = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
+                                           F.max("content").alias("high")).where("n > 1").select(
+        "key", (F.col("low") != F.col("high")).alias("mixed")), f"{purpose}-keys")
+    return stored(found.join(keys, "key"), purpose)
+
 
-    def windows(batch: pa.RecordBatch) -> dict:
-        return {"key": batch.column("key"), "content": batch.column("content"), "id": batch.column("id"),
-                "start": batch.column("start"), "hashes": [
-                    [xxhash.xxh3_128_digest(s[i:i + length]) for i in range(len(s) - length + 1)]
-                    for s in batch.column("snippet").to_pylist()]}
+def _crowds(found: DataFrame, crowd: int) -> DataFrame:
+    """Keys with more than ``crowd`` different texts."""
+    kinds = found.where("mixed").select("key", "content").distinct().groupBy("key").count()
+    return stored(kinds.where(F.col("count") > crowd).select("key"), "crowded-keys")
 
-    rows = map_rows(snippets, windows, "key long, content long, id long, start int, hashes array<binary>").select(
-        "key", "content", "id", "start", F.posexplode("hashes").alias("at", "hash"))
-    rows = stored(rows.withColumn("place", F.struct("id", F.col("start") + F.col("at"))), "crowded-windows")
-    again = stored(rows.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").drop("n"), "repeated-windows")
-    one = F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))
-    return rows.join(again, "hash").groupBy("key", "content").agg(
-        F.collect_list(F.when(F.col("place") != F.col("first"), one)).alias("later"), F.collect_list(one).alias("every"))
+
+def _with_snippets(rows: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Zones with the bytes that their windows cover."""
+    wanted = found.groupBy("id").agg(F.collect_list(F.struct("key", "content", "start", "stop")).alias("zones"))
+    zone = F.col("z")
+    return rows.join(wanted, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("zones").alias("z")).select(
+        "id", "z.*", F.substring("text", zone["start"] + 1, zone["stop"] - zone["start"] + length - 1).alias("snippet"))
+
+
+def halves(start: int, stop: int, at: int, left: int, right: int, snippet: bytes, length: int) -> list[dict]:
+    """Split a zone whose windows all hold the piece at ``at``, ``left`` bytes before and ``right`` after it.
+
+    Windows that reach at least half of the open bytes further to the left form one
+    part; the others reach further to the right. The key of a part is the text that its
+    windows are now known to share.
+    """
+    reach = left + (length - PIECE - left - right + 1) // 2
+    edge = at - reach + 1
+    parts = []
+    for a, b, l, r in ((start, min(stop, edge), reach, right), (max(start, edge), stop, left, length - PIECE - reach + 1)):
+        if a < b:
+            text = snippet[a - start:b - 1 + length - start]
+            parts.append({"start": a, "stop": b, "at": at, "left": l, "right": r, "snippet": text, "content": _digest(text),
+                          "key": _digest(snippet[at - l - start:at + PIECE + r - start], l)})
+    return parts
+
+
+def _thin_out(rows: DataFrame, found: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``found`` with crowded zones halved until no key has more than ``crowd`` different texts."""
+    columns = ["id", "start", "stop", "key", "content", "mixed"]
+    part = "start int, stop int, at int, left int, right int, snippet binary, content long, key long"
+
+    def locate(batch: pa.RecordBatch) -> dict:
+        kept = {c: batch.column(c) for c in ("id", "start", "stop", "snippet")}
+        first = [int(np.argmax(piece_hashes(s).view(np.int64) == k))
+                 for s, k in zip(batch.column("snippet").to_pylist(), batch.column("key").to_pylist())]
+        return {**kept, "at": [s + f for s, f in zip(batch.column("start").to_pylist(), first)],
+                "left": [0] * len(first), "right": [0] * len(first)}
+
+    def halve(batch: pa.RecordBatch) -> dict:
+        zone = (batch.column(c).to_pylist() for c in ("start", "stop", "at", "left", "right", "snippet"))
+        return {"id": batch.column("id"), "parts": [halves(*z, length) for z in zip(*zone)]}
+
+    crowds = _crowds(found, crowd)
+    if crowds.isEmpty():
+        return found
+    thin = found.join(crowds, "key", "left_anti").select(columns)
+    dense = map_rows(_with_snippets(rows, found.join(crowds, "key"), length), locate,
+                     "id long, start int, stop int, snippet binary, at int, left int, right int")
+    while not crowds.isEmpty():
+        parts = stored(map_rows(dense, halve, f"id long, parts array<struct<{part}>>").select(
+            "id", F.inline("parts")), "halved-zones")
+        parts = _repeated(parts, "repeated-halves")
+        crowds = _crowds(parts, crowd)
+        thin = thin.unionByName(parts.join(crowds, "key", "left_anti").select(columns))
+        dense = parts.join(crowds, "key")
+    return thin
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, length: int = 400,
@@ -149,7 +218,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id, spans`` for documents with such ranges. With ``keep_first`` the copy
     with the smallest id and position is left out. Strings never cross documents; null
-    and shorter texts have none; rows without an id are not compared.
+    and shorter texts have none; rows without an id are not compared. A task sorts at most
+    ``crowd`` different snippets that share a piece; larger groups are split first.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
@@ -160,26 +230,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     every = stored(map_rows(rows, cut, "id long, zones array<struct<start:int,stop:int,key:long,content:long>>").select(
         "id", F.inline("zones")), "zones")
-    keys = stored(every.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
-                                           F.max("content").alias("high")).where("n > 1").select(
-        "key", (F.col("low") != F.col("high")).alias("mixed")), "zone-keys")
-    repeats = stored(every.join(keys, "key"), "repeated-zones")
+    repeats = _thin_out(rows, _repeated(every, "repeated-zones"), length, crowd)
 
     contents = stored(repeats.groupBy("key", "content", "mixed").agg(
         F.min(F.struct("id", "start", "stop")).alias("first"), F.count(F.lit(1)).alias("n")), "zone-contents")
     mixed = contents.where("mixed").select("key", "content", "first.*")
-    crowds = stored(mixed.groupBy("key").count().where(F.col("count") > crowd).select("key", F.lit(True).alias("crowded")),
-                    "crowded-keys")
-    wanted = mixed.join(crowds, "key", "left").groupBy("id").agg(
-        F.collect_list(F.struct("key", "content", "start", "stop", "crowded")).alias("zones"))
-    zone = F.col("z")
-    snippets = stored(rows.join(wanted, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("zones").alias("z")).select(
-        "id", "z.*", F.substring("text", zone["start"] + 1, zone["stop"] - zone["start"] + length - 1).alias("snippet")).drop(
-        "stop"), "snippets")
-    found = snippets.where("crowded is null").repartition("key").sortWithinPartitions("key", "id", "start").select(
+    found = _with_snippets(rows, mixed, length).repartition("key").sortWithinPartitions("key", "id", "start").select(
         "key", "content", "snippet").mapInArrow(_match(length), FOUND)
-    if not crowds.isEmpty():
-        found = found.unionByName(_match_crowds(snippets.where("crowded"), length))
     known = stored(contents.join(found, ["key", "content"], "left").where("n > 1 or size(every) > 0").drop("mixed"), "matches")
 
     whole = F.array(F.struct(F.lit(0).alias("a"), (F.col("stop") - F.col("start")).alias("b")))
