@@ -114,3 +114,24 @@ def denied_by_principal(audited: DataFrame) -> DataFrame:
         F.count_if(~F.col("allowed")).alias("n_denied"),
         F.max(F.when(~F.col("allowed"), F.col("read_at"))).alias("last_denied_at"),
     )
+
+
+def usage(reads: DataFrame, grant_log: DataFrame, privilege: str = "SELECT") -> DataFrame:
+    """How often each ``privilege`` still held was used since its grant.
+
+    A read uses the grants on its table, schema and catalog. Reads are counted per name and
+    time first, and unused grants stay with a count of zero.
+    """
+    held = effective(grant_log).where(F.col("privilege") == privilege).join(
+        grant_log.select(F.col("seq").alias("granted_seq"), F.col("issued_at").alias("granted_at")), "granted_seq")
+    catalog = F.lower("catalog_name")
+    schema = F.concat(catalog, F.lit("."), F.lower("schema_name"))
+    names = F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in (
+        ("CATALOG", catalog), ("SCHEMA", schema), ("TABLE", F.concat(schema, F.lit("."), F.lower("table_name"))))])
+    read = reads.where("principal IS NOT NULL").groupBy("principal", "catalog_name", "schema_name", "table_name", "read_at").agg(
+        F.count(F.lit(1)).alias("n")).select(F.col("principal").alias("reader"), "read_at", "n", F.inline(names))
+    used = (F.col("principal") == F.col("reader")) & (F.col("securable") == F.col("name")) & (
+        F.upper("securable_type") == F.col("kind")) & (F.col("read_at") >= F.col("granted_at"))
+    return held.join(read, used, "left").groupBy("principal", "securable_type", "securable", "granted_at").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_reads"), F.max("read_at").alias("last_read_at")).select(
+        "principal", "securable_type", "securable", "granted_at", "n_reads", "last_read_at")

@@ -1,8 +1,9 @@
 """Batch jobs over the bronze-shaped raw tables of a data folder.
 
 Each function takes ``(spark, data_dir)`` where ``data_dir`` holds the tables
-as ``<name>.parquet`` and returns a lazy DataFrame; Spark plans the whole chain
-(clean, rules, merge, star join, aggregation) from the raw scans.
+as ``<name>.parquet``. The silver, quarantine and gold tables are built and stored
+first (``tarmac.plans.layers``). Views and reports are lazy: Spark plans the whole
+chain (clean, rules, merge, star join, aggregation) from the raw scans.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cdc
-from tarmac.plans import reports
-from tarmac.plans.airline import FEEDS, Lake, quarantined, read_raw, rule_metrics
+from tarmac.plans import layers, reports
+from tarmac.plans.airline import FEEDS, Lake, read_raw, rule_metrics, silver
 
 
 def _lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -38,19 +39,19 @@ def airports_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).silver("bookings")
+    return layers.silver_table(spark, data_dir, FEEDS["bookings"])
 
 
 def silver_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).silver("passengers")
+    return layers.silver_table(spark, data_dir, FEEDS["passengers"])
 
 
 def silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).silver("flights")
+    return layers.silver_table(spark, data_dir, FEEDS["flights"])
 
 
 def silver_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).silver("airports")
+    return layers.silver_table(spark, data_dir, FEEDS["airports"])
 
 
 def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +63,30 @@ def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for feed in FEEDS.values():
-        q = quarantined(read_raw(spark, data_dir, feed), feed)
-        out = q if out is None else out.unionByName(q)
-    return out
+    return layers.quarantine_table(spark, data_dir)
+
+
+def passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a passenger's profile and loyalty tier, as versions."""
+    return layers.silver_table(spark, data_dir, layers.PASSENGER_HISTORY)
 
 
 # ------------------------------------------------------------------ gold layer
 
 def dim_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).dim("passengers")
+    return layers.gold_table(spark, data_dir, "dim_passengers")
 
 
 def dim_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).dim("flights")
+    return layers.gold_table(spark, data_dir, "dim_flights")
 
 
 def dim_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).dim("airports")
+    return layers.gold_table(spark, data_dir, "dim_airports")
 
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lake(spark, data_dir).fact()
+    return layers.gold_table(spark, data_dir, "fact_bookings")
 
 
 def revenue_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +182,24 @@ def revenue_by_airline_as_of(spark: SparkSession, data_dir: str, instant: str =
 def daily_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time fact: bookings and revenue as they stood at the end of each day."""
     return reports.daily_snapshot(_lake(spark, data_dir).silver("bookings"))
+
+
+def booking_curve_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each airline's flights sell, by days before departure."""
+    lake = _lake(spark, data_dir)
+    return reports.booking_curve(lake.fact(), lake.dim("flights"))
+
+
+def revenue_bridge_by_airline(spark: SparkSession, data_dir: str, opening: str = "2025-02-15T00:00:00Z",
+                              closing: str = "2025-03-15T00:00:00Z") -> DataFrame:
+    """What moved each airline's revenue between two instants."""
+    lake = _lake(spark, data_dir)
+    return reports.revenue_bridge(lake.silver("bookings"), lake.dim("flights"),
+                                  F.lit(opening).cast("timestamp"), F.lit(closing).cast("timestamp"))
+
+
+def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per loyalty tier that passengers held when their booking came in."""
+    lake = _lake(spark, data_dir)
+    passengers = silver(lake.bronze["passengers"], layers.PASSENGER_HISTORY)
+    return reports.revenue_by_tier_at_booking(lake.silver("bookings"), passengers)

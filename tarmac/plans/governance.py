@@ -25,3 +25,7 @@ def denied_reads_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.effective(_grants(spark, data_dir))
+
+
+def privilege_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.usage(_reads(spark, data_dir), _grants(spark, data_dir))

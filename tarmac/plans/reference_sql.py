@@ -86,34 +86,41 @@ SILVER_AIRPORTS_SQL = _latest(AIRPORTS_CLEAN_VIEW_SQL, "airport_id", ["airport_n
 
 _TRACKED = ["passenger_id", "flight_id", "amount", "booking_date", "status"]
 
-SILVER_BOOKINGS_SQL = f"""
-WITH c AS ({BOOKINGS_CLEAN_VIEW_SQL}),
+
+def _history(clean_sql: str, key: str, tracked: list[str]) -> str:
+    return f"""
+WITH c AS ({clean_sql}),
 d AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY booking_id, last_updated
+    SELECT *, row_number() OVER (PARTITION BY {key}, last_updated
                                  ORDER BY source_file DESC NULLS LAST,
-                                          {", ".join(f"{t} DESC NULLS LAST" for t in _TRACKED)}) AS rn
+                                          {", ".join(f"{t} DESC NULLS LAST" for t in tracked)}) AS rn
     FROM c) AS x
   WHERE rn = 1),
 f AS (
   SELECT *, CASE WHEN row_number() OVER w > 1
-                  AND {" AND ".join(f"(lag({t}) OVER w IS NOT DISTINCT FROM {t})" for t in _TRACKED)}
+                  AND {" AND ".join(f"(lag({t}) OVER w IS NOT DISTINCT FROM {t})" for t in tracked)}
              THEN 0 ELSE 1 END AS is_new
-  FROM d WINDOW w AS (PARTITION BY booking_id ORDER BY last_updated)),
+  FROM d WINDOW w AS (PARTITION BY {key} ORDER BY last_updated)),
 g AS (
-  SELECT *, sum(is_new) OVER (PARTITION BY booking_id ORDER BY last_updated
+  SELECT *, sum(is_new) OVER (PARTITION BY {key} ORDER BY last_updated
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ver
   FROM f),
 v AS (
-  SELECT booking_id, ver, min(last_updated) AS start_at,
-         {", ".join(f"first({t} ORDER BY last_updated) AS {t}" for t in _TRACKED)},
+  SELECT {key}, ver, min(last_updated) AS start_at,
+         {", ".join(f"first({t} ORDER BY last_updated) AS {t}" for t in tracked)},
          max(last_updated) AS last_updated, last(source_file ORDER BY last_updated) AS source_file
-  FROM g GROUP BY booking_id, ver)
-SELECT booking_id, {", ".join(_TRACKED)}, last_updated, source_file, start_at AS __START_AT,
-       lead(start_at) OVER (PARTITION BY booking_id ORDER BY start_at) AS __END_AT
+  FROM g GROUP BY {key}, ver)
+SELECT {key}, {", ".join(tracked)}, last_updated, source_file, start_at AS __START_AT,
+       lead(start_at) OVER (PARTITION BY {key} ORDER BY start_at) AS __END_AT
 FROM v
 """
 
+
+SILVER_BOOKINGS_SQL = _history(BOOKINGS_CLEAN_VIEW_SQL, "booking_id", _TRACKED)
+PASSENGER_HISTORY_SQL = _history(PASSENGERS_CLEAN_VIEW_SQL, "passenger_id",
+                                 ["name", "gender", "nationality", "loyalty_tier"])
+
 FACT_BOOKINGS_SQL = f"""
 SELECT booking_id, flight_id, passenger_id, booking_date, amount
 FROM ({SILVER_BOOKINGS_SQL}) AS s WHERE __END_AT IS NULL
@@ -496,25 +503,70 @@ SELECT n.dataset, column_name, arg_min(file_path, (landed_at, file_path)) AS fir
 FROM n JOIN headed ON headed.dataset = n.dataset GROUP BY n.dataset, column_name, headed.n
 """
 
-def _ceil_day(ts: str) -> str:
-    return (f"CASE WHEN date_trunc('day', {ts}) = {ts} THEN date_trunc('day', {ts}) "
-            f"ELSE date_trunc('day', {ts}) + INTERVAL 1 DAY END")
-
-
 DAILY_FACT_SNAPSHOT_SQL = f"""
 WITH h AS ({SILVER_BOOKINGS_SQL}),
-b AS (SELECT min({_ceil_day("__START_AT - INTERVAL 1 DAY")}) AS lo,
-             max(greatest({_ceil_day("__START_AT - INTERVAL 1 DAY")},
-                          coalesce({_ceil_day("__END_AT - INTERVAL 1 DAY")}, {_ceil_day("__START_AT - INTERVAL 1 DAY")}))) AS hi
-      FROM h),
+b AS (SELECT date_trunc('day', min(__START_AT)) AS lo, date_trunc('day', max(__START_AT)) AS hi FROM h),
 days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day FROM b)
 SELECT CAST(days.day AS DATE) AS snapshot_date, count(h.booking_id) AS n_bookings,
        sum(round(CAST(h.amount AS DECIMAL(38, 6)), 2))::DOUBLE AS revenue
-FROM days LEFT JOIN h ON h.__START_AT <= days.day + INTERVAL 1 DAY
-                     AND (h.__END_AT IS NULL OR days.day + INTERVAL 1 DAY < h.__END_AT)
+FROM days LEFT JOIN h ON h.__START_AT < days.day + INTERVAL 1 DAY
+                     AND (h.__END_AT IS NULL OR days.day + INTERVAL 1 DAY <= h.__END_AT)
 GROUP BY days.day
 """
 
+BOOKING_CURVE_BY_AIRLINE_SQL = f"""
+WITH j AS (SELECT airline, date_diff('day', booking_date, flight_date) AS days_before, amount
+           FROM ({FACT_BOOKINGS_SQL}) AS f JOIN ({DIM_FLIGHTS_SQL}) AS d USING (flight_id)
+           WHERE booking_date IS NOT NULL),
+k AS (SELECT airline, days_before, count(*) AS n FROM j GROUP BY ALL)
+SELECT k.airline, k.days_before::INTEGER AS days_before, any_value(k.n) AS n_bookings, count(*) AS cum_bookings,
+       {_REVENUE} AS cum_revenue
+FROM k JOIN j ON j.airline IS NOT DISTINCT FROM k.airline AND j.days_before >= k.days_before
+GROUP BY k.airline, k.days_before
+"""
+
+REVENUE_BRIDGE_BY_AIRLINE_SQL = f"""
+WITH h AS (SELECT booking_id, airline, __START_AT AS s, __END_AT AS e,
+                  coalesce(round(CAST(amount AS DECIMAL(38, 6)), 2), 0) AS amount
+           FROM ({SILVER_BOOKINGS_SQL}) AS b LEFT JOIN ({DIM_FLIGHTS_SQL}) AS d USING (flight_id)),
+o AS (SELECT * FROM h WHERE s <= TIMESTAMPTZ '2025-02-15 00:00:00Z' AND coalesce(e > TIMESTAMPTZ '2025-02-15 00:00:00Z', true)),
+c AS (SELECT * FROM h WHERE s <= TIMESTAMPTZ '2025-03-15 00:00:00Z' AND coalesce(e > TIMESTAMPTZ '2025-03-15 00:00:00Z', true)),
+m AS (
+  SELECT o.airline, o.amount AS opening, 0 AS new_bookings, 0 AS repriced, 0 AS moved_in,
+         CASE WHEN c.airline IS DISTINCT FROM o.airline THEN -o.amount ELSE 0 END AS moved_out, 0 AS closing
+  FROM o JOIN c USING (booking_id)
+  UNION ALL
+  SELECT c.airline, 0, CASE WHEN o.booking_id IS NULL THEN c.amount ELSE 0 END,
+         CASE WHEN o.booking_id IS NOT NULL AND o.airline IS NOT DISTINCT FROM c.airline THEN c.amount - o.amount ELSE 0 END,
+         CASE WHEN o.booking_id IS NOT NULL AND o.airline IS DISTINCT FROM c.airline THEN c.amount ELSE 0 END, 0, c.amount
+  FROM c LEFT JOIN o USING (booking_id))
+SELECT airline, sum(opening)::DOUBLE AS opening, sum(new_bookings)::DOUBLE AS new_bookings,
+       sum(repriced)::DOUBLE AS repriced, sum(moved_in)::DOUBLE AS moved_in, sum(moved_out)::DOUBLE AS moved_out,
+       sum(closing)::DOUBLE AS closing
+FROM m GROUP BY airline
+"""
+
+REVENUE_BY_TIER_AT_BOOKING_SQL = f"""
+WITH h AS ({SILVER_BOOKINGS_SQL}),
+t AS (SELECT booking_id, min(__START_AT) AS seen FROM h GROUP BY booking_id)
+SELECT p.loyalty_tier, count(*) AS n_bookings, {_REVENUE} AS revenue
+FROM h JOIN t USING (booking_id)
+LEFT JOIN ({PASSENGER_HISTORY_SQL}) AS p
+  ON p.passenger_id = h.passenger_id AND p.__START_AT <= seen AND coalesce(seen < p.__END_AT, true)
+WHERE h.__END_AT IS NULL GROUP BY p.loyalty_tier
+"""
+
+PRIVILEGE_USAGE_SQL = f"""
+SELECT e.principal, e.securable_type, e.securable, g.issued_at AS granted_at,
+       count(r.read_id) AS n_reads, max(r.read_at) AS last_read_at
+FROM ({EFFECTIVE_PRIVILEGES_SQL}) AS e JOIN grant_log AS g ON g.seq = e.granted_seq
+LEFT JOIN table_reads AS r ON r.principal = e.principal AND r.read_at >= g.issued_at
+  AND e.securable = lower(CASE e.securable_type WHEN 'CATALOG' THEN r.catalog_name
+                               WHEN 'SCHEMA' THEN r.catalog_name || '.' || r.schema_name
+                               ELSE r.catalog_name || '.' || r.schema_name || '.' || r.table_name END)
+WHERE e.privilege = 'SELECT' GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -564,4 +616,9 @@ REFERENCE_SQL = {
     "resent_files": RESENT_FILES_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "daily_fact_snapshot": DAILY_FACT_SNAPSHOT_SQL,
+    "passenger_history": PASSENGER_HISTORY_SQL,
+    "booking_curve_by_airline": BOOKING_CURVE_BY_AIRLINE_SQL,
+    "revenue_bridge_by_airline": REVENUE_BRIDGE_BY_AIRLINE_SQL,
+    "revenue_by_tier_at_booking": REVENUE_BY_TIER_AT_BOOKING_SQL,
+    "privilege_usage": PRIVILEGE_USAGE_SQL,
 }

@@ -12,7 +12,7 @@ decimal (``tarmac.functions.money``); NULL amounts are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.money import cents
@@ -191,25 +191,19 @@ def top_routes(fact: DataFrame, dim_flights: DataFrame, share: float = 0.01) ->
     return hot.select(*ROUTE, F.col("__n").cast("double").alias("est_bookings"))
 
 
-def _next_midnight_at_or_after(ts):
-    """The first midnight at or after ``ts`` (``ts`` itself when it is one)."""
-    day = F.date_trunc("day", ts)
-    return F.when(day == ts, day).otherwise(day + F.expr("INTERVAL 1 DAY"))
-
-
 def daily_snapshot(history: DataFrame, start_col: str = "__START_AT", end_col: str = "__END_AT") -> DataFrame:
     """Current bookings and revenue as they stood at the end of every day.
 
     A version counts for day D when it is valid at D's end (the next midnight
-    t): start <= t < end. Instead of joining every day to every version (a
+    t): start < t <= end, so a change at midnight belongs to the new day. Instead of joining every day to every version (a
     range join), each version adds +1 and its amount from its first such day
     and subtracts them after its last one; per-day deltas are combined
     map-side and a running sum over the (few) days yields the snapshot. Days
     run from the first to the last change, gaps included.
     """
     one_day = F.expr("INTERVAL 1 DAY")
-    first_day = _next_midnight_at_or_after(F.col(start_col) - one_day)
-    stop_day = _next_midnight_at_or_after(F.col(end_col) - one_day)
+    first_day = F.date_trunc("day", start_col)
+    stop_day = F.date_trunc("day", end_col)
     amount = cents("amount")
     plus = history.select(first_day.alias("day"), F.lit(1).alias("n"), amount.alias("rev"),
                           F.col("amount").isNotNull().cast("int").alias("k"))
@@ -230,3 +224,72 @@ def daily_snapshot(history: DataFrame, start_col: str = "__START_AT", end_col: s
     )
     return out.select("snapshot_date", "n_bookings",
                       F.when(F.col("__k") > 0, F.col("__rev")).cast("double").alias("revenue"))
+
+
+def booking_curve(fact: DataFrame, dim_flights: DataFrame) -> DataFrame:
+    """Bookings and revenue per airline, accumulated from the earliest booking day
+    before departure to the latest. Bookings without a date or a known flight are left out."""
+    per_day = _per_key(fact.where("booking_date IS NOT NULL"), "flight_id", "booking_date")
+    flown = per_day.join(dim_flights.select("flight_id", "airline", "flight_date"), "flight_id")
+    daily = flown.groupBy("airline", F.datediff("flight_date", "booking_date").alias("days_before")).agg(
+        F.sum("__n").alias("n_bookings"), F.sum("__rev").alias("__rev"))
+    so_far = Window.partitionBy("airline").orderBy(F.desc("days_before")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select("airline", "days_before", "n_bookings", F.sum("n_bookings").over(so_far).alias("cum_bookings"),
+                        F.sum("__rev").over(so_far).cast("double").alias("cum_revenue"))
+
+
+def revenue_bridge(history: DataFrame, dim_flights: DataFrame, opening: Column, closing: Column) -> DataFrame:
+    """Each airline's revenue at two instants and what lies between: new bookings,
+    changed amounts, and bookings moved from or to another airline.
+
+    Both states of a booking come from one aggregation over the history. Amounts are
+    summed per pair of flights before the airlines are looked up.
+    """
+    def state(t: Column) -> Column:
+        valid = (F.col("__START_AT") <= t) & (F.col("__END_AT").isNull() | (t < F.col("__END_AT")))
+        amount = F.coalesce(cents("amount"), F.lit(0).cast("decimal(38,2)"))
+        return F.max(F.when(valid, F.struct("flight_id", amount.alias("amount"))))
+
+    both = history.groupBy("booking_id").agg(state(opening).alias("a"), state(closing).alias("b")).where(
+        "a IS NOT NULL OR b IS NOT NULL")
+    pairs = both.groupBy(F.col("a.flight_id").alias("from_id"), F.col("b.flight_id").alias("to_id"),
+                         F.col("a").isNotNull().alias("had"), F.col("b").isNotNull().alias("has")).agg(
+        F.sum("a.amount").alias("before"), F.sum("b.amount").alias("after"))
+    for side in ("from", "to"):
+        names = dim_flights.select(F.col("flight_id").alias(f"{side}_id"), F.col("airline").alias(f"{side}_airline"))
+        pairs = pairs.join(names, f"{side}_id", "left")
+    same = F.col("had") & F.col("has") & F.col("from_airline").eqNullSafe(F.col("to_airline"))
+    before, after = F.col("before"), F.col("after")
+    parts = {  # column: its amount for the airline left, and for the airline reached
+        "opening": (before, None),
+        "new_bookings": (None, F.when(~F.col("had"), after)),
+        "repriced": (F.when(same, -before), F.when(same, after)),
+        "moved_in": (None, F.when(F.col("had") & ~same, after)),
+        "moved_out": (F.when(F.col("has") & ~same, -before), None),
+        "closing": (None, after),
+    }
+
+    def entry(side: int) -> Column:
+        values = [F.coalesce(v[side] if v[side] is not None else F.lit(None), F.lit(0)).cast("decimal(38,2)").alias(c)
+                  for c, v in parts.items()]
+        return F.struct(F.col(("from_airline", "to_airline")[side]).alias("airline"), *values)
+
+    entries = F.array_compact(F.array(F.when(F.col("had"), entry(0)), F.when(F.col("has"), entry(1))))
+    return pairs.select(F.inline(entries)).groupBy("airline").agg(
+        *[F.sum(c).cast("double").alias(c) for c in parts])
+
+
+def revenue_by_tier_at_booking(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Current bookings and revenue per loyalty tier held when the booking first came in.
+
+    ``bookings`` and ``passengers`` are histories. Bookings are summed per passenger and
+    arrival time first, so a passenger with very many bookings joins few rows.
+    """
+    now = F.max(F.when(F.col("__END_AT").isNull(), F.struct("passenger_id", "amount")))
+    first_seen = bookings.groupBy("booking_id").agg(F.min("__START_AT").alias("seen"), now.alias("b"))
+    sums = _per_key(first_seen.select("seen", "b.*"), "passenger_id", "seen")
+    tiers = passengers.select(F.col("passenger_id").alias("holder"), "loyalty_tier", "__START_AT", "__END_AT")
+    held = (F.col("passenger_id") == F.col("holder")) & (F.col("__START_AT") <= F.col("seen")) & (
+        F.col("__END_AT").isNull() | (F.col("seen") < F.col("__END_AT")))
+    return _rollup(sums.join(tiers, held, "left"), "loyalty_tier")

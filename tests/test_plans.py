@@ -3,6 +3,7 @@
 import re
 
 from tarmac.plans import gold, governance
+from tarmac.plans.airline import Lake
 
 
 def _plan(df) -> str:
@@ -14,7 +15,7 @@ def _exchanges(plan: str) -> int:
 
 
 def test_booking_history_shuffles_twice_and_prunes(spark, sf_small):
-    plan = _plan(gold.silver_bookings(spark, sf_small))
+    plan = _plan(Lake.from_raw(spark, sf_small).silver("bookings"))
     # One hash-combined shuffle to collapse repeats, one per-key shuffle for all windows.
     assert _exchanges(plan) == 2
     assert "PushedFilters: [IsNotNull(booking_id), IsNotNull(last_updated)]" in plan
@@ -33,3 +34,9 @@ def test_access_audit_never_shuffles_the_read_log(spark, sf_small):
     assert plan.count("BroadcastHashJoin") == 6 and "SortMergeJoin" not in plan
     read_scan = [line for line in plan.splitlines() if "table_reads" in line]
     assert read_scan and not any("Exchange" in line for line in read_scan)
+
+
+def test_stored_tables_are_partitioned(spark, sf_small):
+    for job, column in ((gold.fact_bookings, "booking_date"), (gold.silver_flights, "flight_date")):
+        files = job(spark, sf_small).inputFiles()
+        assert files and all(f"/{column}=" in f for f in files)

@@ -56,6 +56,11 @@ JOBS = {
     "resent_files": feed_reports.resent_files,
     "schema_drift_report": feed_reports.schema_drift_report,
     "daily_fact_snapshot": gold.daily_fact_snapshot,
+    "passenger_history": gold.passenger_history,
+    "booking_curve_by_airline": gold.booking_curve_by_airline,
+    "revenue_bridge_by_airline": gold.revenue_bridge_by_airline,
+    "revenue_by_tier_at_booking": gold.revenue_by_tier_at_booking,
+    "privilege_usage": governance.privilege_usage,
 }
 
 
@@ -68,7 +73,9 @@ def test_matches_reference_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["silver_bookings", "revenue_by_airline", "quality_rule_metrics",
                                   "silver_passengers", "access_audit", "events_type_history",
                                   "file_ingest_report", "bookings_star", "events_dedup_changes",
-                                  "booking_change_summary", "flight_booking_load", "top_passengers_by_revenue"])
+                                  "booking_change_summary", "flight_booking_load", "top_passengers_by_revenue",
+                                  "passenger_history", "booking_curve_by_airline", "revenue_bridge_by_airline",
+                                  "revenue_by_tier_at_booking", "privilege_usage", "quality_quarantine"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).collect()
     assert_same(got, duckdb_rows(odd_dir, REFERENCE_SQL[name]))
