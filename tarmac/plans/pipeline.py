@@ -69,14 +69,16 @@ def ingest_bronze(spark: SparkSession, layout: Layout, **options) -> dict[str, E
 
 def build_silver(spark: SparkSession, layout: Layout, **options) -> None:
     """Merge new bronze rows into every silver table, one stream per table."""
-    queries = []
+    queries, schemas = [], {}
     for d in FEEDS:
         # A feed that has not landed yet is an empty table, not an error.
         Storage(spark).mkdirs(layout.silver_spec(d).bronze_dir)
-        bronze_schema = ingest.bronze_schema(ingest.stored_columns(spark, layout.ingest_spec(d)))
-        queries.append(silver.start(spark, layout.silver_spec(d), bronze_schema, **options))
+        schemas[d] = ingest.bronze_schema(ingest.stored_columns(spark, layout.ingest_spec(d)))
+        queries.append(silver.start(spark, layout.silver_spec(d), schemas[d], **options))
     for q in queries:
         q.awaitTermination()
+    for d in FEEDS:
+        silver.ensure_table(spark, layout.silver_spec(d), schemas[d])
 
 
 def silver_table(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame | None:

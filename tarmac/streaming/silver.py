@@ -9,7 +9,8 @@ windows are not allowed directly on streams):
 3. accepted changes are merged into the latest stored silver version, touching
    only the keys in the batch; a type 2 table also appends the batch to its
    change log, which rebuilds of late-touched keys read;
-4. the merged table is published as a new version, named by the batch id.
+4. the merged table is published as a new version that names the batch; a batch
+   without accepted rows leaves the table as it is.
 
 The bronze table is append-only (new batch folders only), so the stream never
 sees rewritten rows and needs no change-commit filtering.
@@ -82,6 +83,8 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
         BatchTable(spark, spec.quarantine_dir).append(quarantined(batch, feed), batch_id)
         changes = accepted_changes(batch, feed)
         stored = silver.read()
+        if stored is not None and changes.isEmpty():
+            return True  # the table stays as it is
         if feed.scd_type == 2:
             log = BatchTable(spark, spec.change_log)
             earlier = log.read(below=batch_id)
@@ -98,6 +101,14 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
     return True
 
 
+def ensure_table(spark: SparkSession, spec: SilverSpec, bronze_schema: str) -> None:
+    """Give a feed without any rows so far an empty silver table."""
+    silver = table(spark, spec)
+    if silver.latest() is None:
+        nothing = accepted_changes(spark.createDataFrame([], bronze_schema), spec.feed)
+        silver.write(silver_from_changes(nothing, spec.feed), 0, batch_id=-1)
+
+
 def start(
     spark: SparkSession,
     spec: SilverSpec,

@@ -34,6 +34,10 @@ def test_one_feed_compaction_old_files_and_gold_versions(spark, tmp_lake):
     counts = {r.table_name: r.n_rows for r in pipeline.run(spark, layout).collect()}
     assert counts["fact_bookings"] == 1 and counts["dim_passengers"] == 0
 
+    # Feeds that have not landed have empty tables. Rows that rules drop leave a table as it is.
+    assert pipeline.silver_table(spark, layout, "flights").count() == 0
+    _land(layout, "flights", "a", "flight_id,airline,origin,destination,flight_date\nF1,a,b,c,not a date\n")
+
     # Compaction makes a table version; the next batch must still be applied.
     compact(silver.table(spark, layout.silver_spec("bookings")))
     _land(layout, "bookings", "b", _bookings("B2", "B3"))
@@ -46,6 +50,8 @@ def test_one_feed_compaction_old_files_and_gold_versions(spark, tmp_lake):
     pipeline.build_silver(spark, layout)
     assert {r.booking_id for r in pipeline.silver_table(spark, layout, "bookings").collect()} == {"B1", "B2", "B3"}
 
+    assert silver.table(spark, layout.silver_spec("flights")).versions() == [0]
+
     pipeline.refresh_gold(spark, layout)
     before = VersionedTable(spark, layout.gold("fact_bookings")).versions()
     _land(layout, "airports", "a", "airport_id,airport_name,city,country\nA1,a,b,c\n")
