@@ -141,11 +141,18 @@ class VersionedTable:
         ``batch_id`` names the last batch it holds, published with the data."""
         return _write_folder(self.spark, df, self.root, self.name(version), self.partition_by, balanced, batch_id)
 
+    def batch_of(self, version: int) -> int:
+        """The last batch a version holds. It is kept apart from version numbers,
+        since rewrites such as compaction make versions too."""
+        return self.storage.read_json(f"{self.path(version)}/{BATCH_FILE}", version)
+
     def last_batch(self) -> int | None:
-        """The last batch applied to the table. It is kept apart from version
-        numbers, since rewrites such as compaction make versions too."""
         current = self.latest()
-        return None if current is None else self.storage.read_json(f"{self.path(current)}/{BATCH_FILE}", current)
+        return None if current is None else self.batch_of(current)
+
+    def latest_with(self, batch_id: int) -> int | None:
+        """The newest version that holds no batch after ``batch_id``."""
+        return next((v for v in sorted(self.versions(), reverse=True) if self.batch_of(v) <= batch_id), None)
 
     def schema(self, version: int) -> StructType | None:
         return _folder_schema(self.spark, self.path(version))

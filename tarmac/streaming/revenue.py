@@ -57,10 +57,12 @@ def apply_bookings_batch(spark: SparkSession, spec: RevenueSpec, batch_id: int)
     hist = silver_table(spark, spec.bookings)
     # The batch's accepted changes name the bookings it touched.
     log = BatchTable(spark, spec.bookings.change_log)
+    if not log.has_batch(batch_id):
+        return  # no row of the batch was accepted
     keys = spark.read.parquet(f"{log.root}/{log.name(batch_id)}").select("booking_id").distinct()
-    after = cdc.current(hist.read(batch_id)).join(keys, "booking_id", "left_semi")
+    after = cdc.current(hist.read(hist.latest_with(batch_id))).join(keys, "booking_id", "left_semi")
     delta = _per_flight(after, 1)
-    before_version = hist.latest(below=batch_id)
+    before_version = hist.latest_with(batch_id - 1)
     if before_version is not None:
         before = cdc.current(hist.read(before_version)).join(keys, "booking_id", "left_semi")
         delta = delta.unionByName(_per_flight(before, -1))
