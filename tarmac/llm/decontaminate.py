@@ -7,57 +7,107 @@ verified word by word.
 
 from __future__ import annotations
 
-from itertools import repeat
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import WORD_BYTES, bytes_column, map_rows, words_of
 
 SPANS = "array<struct<start:int,stop:int>>"
+MIX = np.uint64(0x9E3779B97F4A7C15)
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)  # masks for 0 to 8 bytes
+LONG_WORD = 32  # bytes; longer words are rare and hashed one by one
+
+
+def word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop; ``data`` has blanks for all other bytes."""
+    blank = np.frombuffer(b" " + data + b" ", dtype=np.uint8) == 0x20
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word, read eight bytes at a time."""
+    pieces = np.ndarray(len(data), dtype="<u8", buffer=data + bytes(8), strides=(1,))
+    hashes, left, words = np.zeros(len(starts), dtype=np.uint64), stops - starts, np.arange(len(starts))
+    for done in range(0, LONG_WORD, 8):
+        piece = pieces[starts[words] + done] & FIRST_BYTES[np.minimum(left, 8)]
+        mixed = (hashes[words] ^ piece) * MIX + np.uint64(1)
+        hashes[words] = mixed ^ (mixed >> np.uint64(29))
+        words, left = words[left > 8], left[left > 8] - 8
+    for i in words.tolist():
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i]:stops[i]])
+    return hashes * MIX
 
 
 class Windows:
-    """A hash set of item windows, keyed by the numbers of their words."""
+    """A hash set of item windows.
+
+    ``owners`` tells the items of each window by its words. ``hashes`` holds the sorted
+    window hashes per number of words, ``marks`` their first bits, which most document
+    windows fail to match.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], size: int):
-        self.words: dict[bytes, int] = {}
         self.owners: dict[bytes, set[str]] = {}
-        hashes: dict[int, set[int]] = {}
+        kinds: dict[int, set[bytes]] = {}
         for item, text in items:
-            ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in words_of(text)], dtype=np.int32)
-            length = min(size, len(ids))
-            for i in range(len(ids) - length + 1) if length else ():
-                window = ids[i:i + length]
-                self.owners.setdefault(window.tobytes(), set()).add(item)
-                hashes.setdefault(length, set()).add(int(self.hash(window, length)[0]))
-        self.hashes = {n: np.array(sorted(h), dtype=np.uint64) for n, h in hashes.items()}
+            words = words_of(text)
+            length = min(size, len(words))
+            for i in range(len(words) - length + 1) if length else ():
+                window = b" ".join(words[i:i + length])
+                self.owners.setdefault(window, set()).add(item)
+                kinds.setdefault(length, set()).add(window)
+        self.hashes, self.marks = {}, {}
+        for length, windows in kinds.items():
+            data = b" ".join(windows)
+            every = dict(self.rolled(word_hashes(data, *word_edges(data)), {length}))[length]
+            self.hashes[length] = np.unique(every[::length])
+            bits = 4 + len(windows).bit_length()
+            self.marks[length] = np.zeros(1 << bits, dtype=bool)
+            self.marks[length][self.hashes[length] >> np.uint64(64 - bits)] = True
 
     @staticmethod
-    def hash(ids: np.ndarray, length: int) -> np.ndarray:
-        """A hash of every window of ``length`` words."""
-        out = np.zeros(len(ids) - length + 1, dtype=np.uint64)
-        for i in range(length):
-            out = out * np.uint64(0x9E3779B97F4A7C15) + ids[i:len(out) + i].astype(np.uint64)
-            out ^= out >> np.uint64(29)
-        return out
-
-    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
-        """Which words lie in an item's window, and the items found."""
-        known = self.words.get
-        ids = np.fromiter(map(known, words, repeat(0)), dtype=np.int32, count=len(words))
-        hit, items = np.zeros(len(ids), dtype=bool), set()
-        edges = np.flatnonzero(np.diff(ids != 0, prepend=False, append=False)).reshape(-1, 2)
-        for length, hashes in self.hashes.items():
-            for start, stop in edges[edges[:, 1] - edges[:, 0] >= length]:
-                run = ids[start:stop]
-                for i in np.flatnonzero(np.isin(self.hash(run, length), hashes)):
-                    if owners := self.owners.get(run[i:i + length].tobytes()):
-                        hit[start + i:start + i + length] = True
-                        items |= owners
-        return hit, items
+    def rolled(words: np.ndarray, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """The hashes of all windows of each of ``lengths`` words."""
+        out = words
+        for n in range(1, min(max(lengths, default=0), len(words)) + 1):
+            if n > 1:
+                out = out[:-1] * MIX + words[n - 1:]
+            if n in lengths:
+                yield n, out
+
+    def find(self, texts: list[bytes | None]) -> tuple[list[np.ndarray], list[set[str]]]:
+        """Which words of each text lie in an item's window, and the items found."""
+        data = b" ".join(t or b"" for t in texts).translate(WORD_BYTES)
+        sizes = np.array([len(t or b"") + 1 for t in texts])
+        starts, stops = word_edges(data)
+        firsts = np.searchsorted(starts, np.cumsum(sizes) - sizes)
+        ends = np.append(firsts[1:], len(starts))
+        hit, items = np.zeros(len(starts), dtype=bool), [set() for _ in texts]
+        for length, hashes in self.rolled(word_hashes(data, starts, stops), self.hashes.keys()):
+            marks, known = self.marks[length], self.hashes[length]
+            at = np.flatnonzero(marks[hashes >> np.uint64(65 - len(marks).bit_length())])
+            at = at[known[np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)] == hashes[at]]
+            owner = np.searchsorted(firsts, at, side="right") - 1
+            inside = at + length <= ends[owner]  # windows do not cross texts
+            for i, text in zip(at[inside].tolist(), owner[inside].tolist()):
+                if owners := self.owners.get(b" ".join(data[starts[i]:stops[i + length - 1]].split())):
+                    hit[i:i + length] = True
+                    items[text] |= owners
+        return np.split(hit, firsts[1:]), items
+
+
+def _scanned(windows: Windows, texts: list[bytes | None], most: int = 1 << 20) -> Iterator[tuple[np.ndarray, set[str]]]:
+    """``Windows.find`` for each text, about ``most`` bytes at a time."""
+    upto = np.cumsum([len(t or b"") for t in texts]) // most
+    edges = [*np.flatnonzero(np.diff(upto, prepend=-1)).tolist(), len(texts)]
+    for a, b in zip(edges, edges[1:]):
+        yield from zip(*windows.find(texts[a:b]))
 
 
 def _parts(items: DataFrame, most_bytes: int) -> list[list[tuple[str, bytes]]]:
@@ -89,14 +139,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
         def scan(batch: pa.RecordBatch, windows=windows) -> dict:
             n_words, spans, found = [], [], []
-            for text, old, seen in zip(bytes_column(batch, "text"), batch.column("spans").to_pylist(),
-                                       batch.column("items").to_pylist()):
-                words = words_of(text)
-                hit, items = windows.find(words)
+            scanned = _scanned(windows, bytes_column(batch, "text"))
+            for (hit, items), old, seen in zip(scanned, batch.column("spans").to_pylist(), batch.column("items").to_pylist()):
                 for s in old:
                     hit[s["start"]:s["stop"]] = True
                 edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).tolist()
-                n_words.append(len(words))
+                n_words.append(len(hit))
                 spans.append([{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])])
                 found.append(sorted(items.union(seen)))
             return {"id": batch.column("id"), "text": batch.column("text"), "n_words": n_words,
