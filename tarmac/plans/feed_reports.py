@@ -202,10 +202,17 @@ def stale_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files modified before the newest modification time already landed: a
     listing that only takes files newer than the last one seen would skip them."""
     files = _landing(spark, data_dir).select("file_path", "dataset", "landed_at", "modified_at")
-    before = Window.partitionBy("dataset").orderBy("landed_at", "file_path").rowsBetween(
+    files = files.withColumn("day", F.to_date("landed_at"))
+    # Files are ranked within their day; earlier days count by their newest time only.
+    earlier = Window.partitionBy("dataset").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy("dataset", "day").agg(F.max("modified_at").alias("newest")).select(
+        F.col("dataset").alias("feed"), F.col("day").alias("on_day"), F.max("newest").over(earlier).alias("newest_before"))
+    before = Window.partitionBy("dataset", "day").orderBy("landed_at", "file_path").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    seen = files.withColumn("newest_seen", F.max("modified_at").over(before))
+    same_day = F.col("dataset").eqNullSafe(F.col("feed")) & F.col("day").eqNullSafe(F.col("on_day"))
+    seen = files.withColumn("newest_today", F.max("modified_at").over(before)).join(days, same_day).withColumn(
+        "newest_seen", F.greatest("newest_today", "newest_before"))
     return seen.where(F.col("modified_at") < F.col("newest_seen")).select(
         "file_path", "dataset", "landed_at", "modified_at", "newest_seen"
     )
