@@ -69,23 +69,32 @@ def zones(text: bytes, length: int, step: int = 1 << 21) -> Iterator[tuple[int,
             yield begin + a, begin + b, key, _digest(data[a:b - 1 + length])
 
 
+def _group_starts(keys: np.ndarray) -> np.ndarray:
+    """For sorted ``keys``, where the run of equal keys around each one begins."""
+    new = np.diff(keys, prepend=keys[:1]) != 0
+    return np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+
+
 def suffix_ranks(data: bytes, depth: int) -> np.ndarray:
-    """Rank of every suffix by its first ``depth`` bytes (8 or more), by prefix doubling."""
-    rank, known = _u64(data + bytes(8), len(data), ">"), 8
+    """Rank of every suffix by its first ``depth`` bytes (8 or more), by prefix doubling.
 
-    def ranked(keys: np.ndarray) -> np.ndarray:
+    A rank is the number of smaller suffixes. Suffixes that no other one equals so far
+    have their final rank, and only the rest are sorted again.
+    """
+    keys, known = _u64(data + bytes(8), len(data), ">"), 8
+    rank, tied = np.zeros(len(data), dtype=np.int64), np.arange(len(data))
+    while True:
         order = np.argsort(keys)
-        new = np.empty(len(keys), dtype=np.int64)
-        new[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0) + 1
-        return new
-
-    rank = ranked(rank)
-    while known < depth:
+        keys, tied = keys[order], tied[order]
+        starts, old = _group_starts(keys), rank[tied]
+        rank[tied] = old + starts - _group_starts(old)
+        edges = np.append(np.diff(starts) != 0, True)  # the last of each run
+        tied = tied[~edges | (starts != np.arange(len(starts)))]
+        if known >= depth or not len(tied):
+            return rank
         step = min(known, depth - known)
-        after = np.zeros_like(rank)
-        after[:-step] = rank[step:]
-        rank, known = ranked(rank * (len(rank) + 2) + after), known + step
-    return rank
+        after = np.where(tied + step < len(rank), rank[np.minimum(tied + step, len(rank) - 1)] + 1, 0)
+        keys, known = rank[tied] * (len(rank) + 1) + after, known + step
 
 
 def previous_factors(ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +117,8 @@ def _ranges(flags: np.ndarray) -> list[dict]:
     return [{"a": a, "b": b} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _match(length: int, most: int = 1 << 21):
-    """Compare the snippets of whole groups, about ``most`` bytes at a time."""
+def _match(length: int, most: int = 1 << 17):
+    """Compare the snippets of whole groups, about ``most`` bytes at a time, which fit a processor's cache."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
