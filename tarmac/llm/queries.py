@@ -72,15 +72,15 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long tokens in documents with the probability that each is a real credential.
+    """Long tokens and values of credentials' names, with the probability that each is a real credential.
 
-    Values are masked. Findings outside the held-out fifth train the forest.
+    Values are masked; at most a quarter of one is shown. Findings outside the held-out fifth train the forest.
     """
     found = stored(secret_scan.find_candidates(table(spark, data_dir, "documents"), path=F.col("source")), "findings")
     labelled = found.where(~held_out(F.col("id"))).withColumn("label", secret_scan.assigned_credentials(found))
     return secret_scan.score_findings(found, labelled).select(
         F.col("id").alias("doc_id"), "start", F.length("value").alias("length"),
-        F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"), F.sha2("value", 256).alias("value_sha256"),
+        F.concat(F.expr("left(value, least(4, length(value) div 4))"), F.lit("...")).alias("masked"), F.sha2("value", 256).alias("value_sha256"),
         "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 

@@ -1,6 +1,6 @@
 """Credentials in text, with false positives removed by a random forest.
 
-Long tokens are candidates. The forest sees their length, how they change between
+Long tokens are candidates, and so is every value assigned to a credential's name. The forest sees their length, how they change between
 kinds of characters, how much of them common words cover, where the text comes from
 and which words stand around them, and learns from labelled findings.
 """
@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import bytes_column, map_rows
 
 CANDIDATE = re.compile(rb"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}")
-# Words that mark a credential when a quoted value is assigned to them.
+# Words that mark a credential when a value is assigned to them.
 NAMES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key")
+# What stands between a name and its value: closing quotes, a type, and the sign itself.
+SIGN = r"""\\*["'`]?\]?[ \t]*(?::[ \t]*[\w.\[\]|?]+[ \t]+(?==[ \t]))?[:=]+>?"""
+# A quoted value ends at its quote. One without quotes ends with its line, a comment or the next assignment.
+ASSIGNED = re.compile((rf"(?i)(?:{'|'.join(NAMES)}){SIGN}" + r"""(?:\s*[bfru]{0,2}(?P<quote>\\*["'`])(?P<quoted>(?:\\.|[^\\\n])+?)(?P=quote)"""
+                       r"""|[ \t]*\\*["'`]?(?P<bare>[^\s"'`](?:(?!\s\#|\s[\w.-]+[:=])[^\n])*))""").encode())
+LINE_START = re.compile(rb"""(?:^|\n)[ \t]*(?:-[ \t]+|export[ \t]+)?["']?[\w.-]*$""")
 # Parts of readable names and placeholders, which credentials do not contain.
 COMMON = ("example", "test", "sample", "dummy", "change", "your", "user", "name", "mail", "http", "www", "file", "path",
           "image", "version", "release", "config", "default", "index", "page", "data", "code", "table", "value")
@@ -47,9 +53,37 @@ def features(value: bytes, before: list[bytes], after: list[bytes], path: str) -
             *(moves[a, b] / len(value) for a in range(4) for b in range(4)), *near, *places]
 
 
+def assigned_values(text: bytes) -> list[tuple[int, int]]:
+    """Where the values assigned to credentials' names start and stop."""
+    spans, low = [], text.lower()
+    if not any(name.encode() in low for name in NAMES):
+        return spans
+    for m in ASSIGNED.finditer(text):
+        start, stop = m.span("quoted" if m["quoted"] else "bare")
+        if m["bare"] and not LINE_START.search(b"\n" * (m.start() < 80) + text[max(0, m.start() - 80):m.start()]):
+            stop = start + len(m["bare"].split(None, 1)[0].rstrip(b",;)]}") or m["bare"][:1])  # amid other text: one word
+        spans.append((start, start + len(text[start:stop].rstrip())))
+    return spans
+
+
+def candidates(text: bytes) -> list[tuple[int, int]]:
+    """Assigned values, and long tokens that are no part of a one-word value."""
+    values = assigned_values(text)
+    taken = [(a, b) for a, b in values if len(text[a:b].split()) == 1]
+    found, at = set(values), 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
+            found.add(m.span())
+    return sorted(found)
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path: Column | None = None) -> DataFrame:
-    """Every token of 16 or more characters with a digit: ``id`` and the ``FINDINGS`` columns.
+    """Every value of a credential's name and every other token of 16 or more characters with a digit.
+
+    Returns ``id`` and the ``FINDINGS`` columns.
 
     ``start`` counts bytes. Null and empty texts have none; a null path counts as empty.
     """
@@ -61,12 +95,12 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = []
         for text, where in zip(bytes_column(batch, "text"), batch.column("path").to_pylist()):
             here = []
-            for m in CANDIDATE.finditer(text or b""):
+            for start, stop in candidates(text or b""):
                 # Text around the finding; a cut character at either end is dropped.
-                before, after = text[max(0, m.start() - 60):m.start()], text[m.end():m.end() + 60]
-                here.append({"path": where, "start": m.start(), "value": m[0].decode(),
+                value, before, after = text[start:stop], text[max(0, start - 60):start], text[stop:stop + 60]
+                here.append({"path": where, "start": start, "value": value.decode(),
                              "before": before.decode(errors="ignore"), "after": after.decode(errors="ignore"),
-                             "features": features(m[0], re.findall(rb"\w+|[^\w\s]", before)[-3:],
+                             "features": features(value, re.findall(rb"\w+|[^\w\s]", before)[-3:],
                                                   re.findall(rb"\w+|[^\w\s]", after)[:2], where)})
             found.append(here)
         return {"id": batch.column("id"), "found": found}
