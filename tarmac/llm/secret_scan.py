@@ -32,6 +32,9 @@ LINE_START = re.compile(rb"""(?:^|\n)[ \t]*(?:-[ \t]+|export[ \t]+)?["']?[\w.-]*
 # Parts of readable names and placeholders, which credentials do not contain.
 COMMON = ("example", "test", "sample", "dummy", "change", "your", "user", "name", "mail", "http", "www", "file", "path",
           "image", "version", "release", "config", "default", "index", "page", "data", "code", "table", "value")
+# Values that stand for a credential to be filled in.
+PLACEHOLDER = (r"(?s)\A(?:(?i:(?:.*[^a-z])?(?:your|example|placeholder|redacted|dummy)(?:[^a-z].*)?|change_?me|none|null|true|false"
+               r"|undefined|[x*.]+)|<.*>|\$\{.*\}|\$\(.*\)|\$[A-Z_]+|\{\{.*\}\})\z")
 NEAR_BUCKETS, PATH_BUCKETS = 24, 8
 FINDINGS = "path string, start long, value string, before string, after string, features array<double>"
 
@@ -110,8 +113,17 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def assigned_credentials(findings: DataFrame) -> Column:
-    """Label findings by the way they are written: quoted values of a credential's name are real."""
-    return F.col("before").rlike(rf"(?i)({'|'.join(NAMES)})\s*[:=]\s*[\"']$").cast("double")
+    """Label findings by the way they are written: 1 real, 0 not, null where that does not tell.
+
+    Values of a credential's name are real, in code, JSON, YAML and settings alike, unless
+    they are placeholders. Without quotes, plain words and expressions stay open. Elsewhere
+    numbers and host names are not real; all other tokens stay open.
+    """
+    value, before = F.col("value"), F.col("before")
+    named = before.rlike(rf"(?i)(?:{'|'.join(NAMES)}){SIGN}\s*[bfru]{{0,2}}(?:\\*[\"'`])?\z")
+    open_ended = ~before.rlike(r"[\"'`]\z") & value.rlike(r"\A[a-z]+\z|[\s()]")
+    return (F.when(value.rlike(PLACEHOLDER), 0.0).when(named & ~open_ended, 1.0)
+            .when(~named & value.rlike(r"\A(?:[0-9][0-9.,:/+-]*|[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,6}\.?)\z"), 0.0))
 
 
 def score_findings(findings: DataFrame, labelled: DataFrame, *, most: int = 20_000, trees: int = 20,
