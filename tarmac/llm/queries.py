@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (capture_archive, decontaminate, exact_dedup, license_scan, line_quality, mixing, repeated_text,
-                        secret_scan, simhash, toxicity)
+from tarmac.llm import (capture_archive, decontaminate, exact_dedup, license_scan, line_quality, mixing, packing,
+                        repeated_text, secret_scan, simhash, toxicity)
 from tarmac.llm.common import held_out, stored, table
 from tarmac.session import scratch_dir
 
@@ -90,3 +92,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", gone.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document goes in training sequences of 4096 tokens.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one TOKENIZER_DIR names.
+    """
+    vocabulary = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = packing.token_pieces(table(spark, data_dir, "documents"), vocabulary, end_id=1, capacity=4096)
+    placed = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(placed, capacity=4096)
