@@ -11,10 +11,12 @@ with a NULL key or sequence are left out.
               validity interval ``[__START_AT, __END_AT)``; only ``tracked``
               columns open versions, ``carry`` columns come from the version's
               last row.
-* ``merge_latest`` / ``merge_history`` apply one batch of changes to stored
-              state, recomputing only the keys the batch touches. The result
-              equals a one-pass computation over all changes, whatever the
-              batching or arrival order (late rows are placed by sequence).
+* ``rebuilt_latest`` / ``rebuilt_history`` give the new rows of the keys that a
+              batch of changes touches, all that a merge has to write;
+              ``merge_latest`` / ``merge_history`` add the stored rows of
+              other keys. The result equals a one-pass computation over all
+              changes, whatever the batching or arrival order (late rows are
+              placed by sequence).
 
 Skew: ``dedup`` and ``latest`` are aggregations, so Spark combines a hot key's
 rows map-side before the shuffle. ``history`` first deduplicates (a resent
@@ -235,10 +237,20 @@ def as_of(hist: DataFrame, instant, start_col: str = START_AT, end_col: str = EN
     return hist.where((F.col(start_col) <= t) & (F.col(end_col).isNull() | (t < F.col(end_col))))
 
 
-def _touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a batch, one row each."""
     return _non_null(batch.select(*keys), keys).distinct()
 
 
+def rebuilt_latest(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], sequence: str, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """The rows a stored type 1 table gets for the keys of a batch of changes."""
+    keys = list(keys)
+    redo = stored.join(touched(batch, keys), keys, "left_semi").unionByName(batch, allowMissingColumns=True)
+    return latest(redo, keys, sequence, tie_break)
+
+
 def merge_latest(
     stored: DataFrame,
     batch: DataFrame,
@@ -254,13 +266,33 @@ def merge_latest(
     time, so the stored table is filtered without being shuffled.
     """
     keys = list(keys)
-    touched = _touched(batch, keys)
-    kept = stored.join(touched, keys, "left_anti")
-    redo = stored.join(touched, keys, "left_semi").unionByName(batch, allowMissingColumns=True)
-    redo = latest(redo, keys, sequence, tie_break)
+    kept = stored.join(touched(batch, keys), keys, "left_anti")
+    redo = rebuilt_latest(stored, batch, keys, sequence, tie_break)
     return kept.unionByName(redo, allowMissingColumns=True)
 
 
+def rebuilt_history(
+    change_log: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    tracked: Sequence[str],
+    carry: Sequence[str] = (),
+    tie_break: Sequence[str] = (),
+    start_col: str = START_AT,
+    end_col: str = END_AT,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """The versions a stored type 2 history gets for the keys of a batch of changes.
+
+    A late change can split a collapsed run, so they are rebuilt from the retained
+    change log plus the batch.
+    """
+    keys = list(keys)
+    changes = change_log.join(touched(batch, keys), keys, "left_semi").unionByName(batch, allowMissingColumns=True)
+    return history(changes, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
+
+
 def merge_history(
     stored: DataFrame,
     change_log: DataFrame,
@@ -276,16 +308,13 @@ def merge_history(
 ) -> DataFrame:
     """Apply a batch of changes to a stored type 2 history.
 
-    A late change can split a collapsed run, so touched keys are rebuilt from
-    the retained change log plus the batch; the stored history of other keys
-    is kept as it is. Returns the new history; the caller also appends the
+    Touched keys are rebuilt (see ``rebuilt_history``); the stored history of other
+    keys is kept as it is. Returns the new history; the caller also appends the
     batch to the change log (see ``compact_log``).
     """
     keys = list(keys)
-    touched = _touched(batch, keys)
-    kept = stored.join(touched, keys, "left_anti")
-    changes = change_log.join(touched, keys, "left_semi").unionByName(batch, allowMissingColumns=True)
-    redo = history(changes, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
+    kept = stored.join(touched(batch, keys), keys, "left_anti")
+    redo = rebuilt_history(change_log, batch, keys, sequence, tracked, carry, tie_break, start_col, end_col, bucket)
     return kept.unionByName(redo, allowMissingColumns=True)
 
 

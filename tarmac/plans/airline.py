@@ -195,26 +195,29 @@ def silver(bronze: DataFrame, feed: Feed) -> DataFrame:
     return silver_from_changes(accepted_changes(bronze.drop(RESCUED), feed), feed)
 
 
-def merge_into_silver(
+def rebuilt_silver(
     stored: DataFrame, batch_changes: DataFrame, feed: Feed, change_log: DataFrame | None = None
 ) -> DataFrame:
-    """Apply one batch of accepted changes to stored silver state; a type 2
-    table also needs the retained change log of earlier batches."""
+    """The silver rows of every key in a batch of accepted changes, after the batch.
+
+    They replace the stored rows of these keys. A type 2 table also needs the retained
+    change log of earlier batches; changes of a batch that share a key and an ingest
+    time are reduced to one first.
+    """
     if feed.scd_type == 2:
         if change_log is None:
             raise ValueError(f"{feed.name}: merging into a history needs the change log")
         columns = list(dict.fromkeys([*change_log.columns, *batch_changes.columns]))
-        return cdc.merge_history(
-            stored,
+        return cdc.rebuilt_history(
             change_log,
-            batch_changes,
+            cdc.dedup(batch_changes, [feed.key], LAST_UPDATED, [SOURCE_FILE]),
             keys=[feed.key],
             sequence=LAST_UPDATED,
             tracked=tracked_columns(columns, feed),
             carry=[LAST_UPDATED, SOURCE_FILE],
             tie_break=[SOURCE_FILE],
         )
-    return cdc.merge_latest(stored, batch_changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
+    return cdc.rebuilt_latest(stored, batch_changes, [feed.key], LAST_UPDATED, tie_break=[SOURCE_FILE])
 
 
 # ---------------------------------------------------------------- gold

@@ -201,8 +201,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files modified before the newest modification time already landed: a
     listing that only takes files newer than the last one seen would skip them."""
-    files = _landing(spark, data_dir).select("file_path", "dataset", "landed_at", "modified_at")
-    files = files.withColumn("day", F.to_date("landed_at"))
+    return older_than_seen(_landing(spark, data_dir))
+
+
+def older_than_seen(files: DataFrame) -> DataFrame:
+    """Files of each dataset modified before the newest one among those that landed earlier."""
+    files = files.select("file_path", "dataset", "landed_at", "modified_at").withColumn("day", F.to_date("landed_at"))
     # Files are ranked within their day; earlier days count by their newest time only.
     earlier = Window.partitionBy("dataset").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = files.groupBy("dataset", "day").agg(F.max("modified_at").alias("newest")).select(

@@ -35,13 +35,13 @@ def file_stats(spark: SparkSession, table: VersionedTable, name: str, version: i
 
 
 def compact(table: VersionedTable) -> int:
-    """Rewrite the latest version into fewer, larger files as a new version,
-    keeping partitioning; returns the new version number."""
-    current = table.latest()
-    if current is None:
-        raise ValueError(f"nothing to compact under {table.root}")
-    table.write(table.read(current), current + 1, balanced=True, batch_id=table.last_batch())
-    return current + 1
+    """Rewrite the latest version whole, into fewer, larger files, as a new version,
+    keeping partitioning; returns the new version number.
+
+    Safe beside a running merge: whoever publishes second starts again on top of
+    the other's version.
+    """
+    return table.compact()
 
 
 def fact_bookings_by_date_partition(spark: SparkSession, data_dir: str) -> DataFrame:

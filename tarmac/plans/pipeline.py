@@ -15,6 +15,7 @@ nothing, merges nothing and leaves gold unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.plans.airline import DIM_COLUMNS, FEEDS, dimension, fact
 from tarmac.sources.catalog import Published, publish
 from tarmac.sources.storage import Storage
-from tarmac.sources.tables import VersionedTable
+from tarmac.sources.tables import VersionedTable, Withdrawals
 from tarmac.streaming import ingest, silver
 
 SILVER_NAMES = {name: f"silver_{name}" for name in FEEDS}
@@ -67,20 +68,39 @@ def ingest_bronze(spark: SparkSession, layout: Layout, **options) -> dict[str, E
     return ingest.ingest_all(spark, [layout.ingest_spec(d) for d in FEEDS], **options)
 
 
-def build_silver(spark: SparkSession, layout: Layout, **options) -> None:
+def build_silver(spark: SparkSession, layout: Layout, datasets: Iterable[str] = FEEDS, **options) -> None:
     """Merge new bronze rows into every silver table, one stream per table."""
     queries, schemas = [], {}
-    for d in FEEDS:
+    for d in datasets:
         # A feed that has not landed yet is an empty table, not an error.
         Storage(spark).mkdirs(layout.silver_spec(d).bronze_dir)
         schemas[d] = ingest.bronze_schema(ingest.stored_columns(spark, layout.ingest_spec(d)))
         queries.append(silver.start(spark, layout.silver_spec(d), schemas[d], **options))
     for q in queries:
         q.awaitTermination()
-    for d in FEEDS:
+    for d in schemas:
         silver.ensure_table(spark, layout.silver_spec(d), schemas[d])
 
 
+def withdraw_files(spark: SparkSession, layout: Layout, dataset: str, files: DataFrame) -> bool:
+    """Take landed files (``source_file``) back out of bronze, silver and gold.
+
+    Everything ends as if they had never landed. Streams go on from where they were and
+    don't meet the remaining rows again. Run it while no stream writes this dataset.
+    Returns False, and changes nothing, when all files are withdrawn already. After a
+    failure it can be run again.
+    """
+    spec = layout.ingest_spec(dataset)
+    withdrawn = Withdrawals(spark, spec.table_dir)
+    files = withdrawn.new(files)
+    if files.isEmpty():
+        return False
+    silver.withdraw(spark, layout.silver_spec(dataset), ingest.read_bronze(spark, spec), files)
+    withdrawn.add(files)
+    refresh_gold(spark, layout)
+    return True
+
+
 def silver_table(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame | None:
     return silver.read(spark, layout.silver_spec(dataset))
 
@@ -162,6 +182,8 @@ COMMENTS = {
 
 
 def published_tables(spark: SparkSession, layout: Layout) -> list[Published]:
+    """Every table with its folder. SQL reads one folder a table, so tables whose rows
+    are spread over several versions are compacted first."""
     out = []
     for d in FEEDS:
         spec = layout.ingest_spec(d)
@@ -169,7 +191,7 @@ def published_tables(spark: SparkSession, layout: Layout) -> list[Published]:
         out.append(Published("bronze", d, spec.table_dir, schema, COMMENTS[d], recursive=True))
     for d in FEEDS:
         t = silver.table(spark, layout.silver_spec(d))
-        v = t.latest()
+        v = t.compact() if len(t.parts()) > 1 else t.latest()
         if v is not None:
             name = SILVER_NAMES[d]
             out.append(Published("silver", name, t.path(v), t.schema(v), COMMENTS[name], FEEDS[d].partition_by))

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Files and folders this process has made, the only ones it removes.
+_made: set[str] = set()
+
 
 class Storage:
     def __init__(self, spark: SparkSession):
@@ -30,12 +34,38 @@ class Storage:
         fs, p = self._path(path)
         fs.mkdirs(p)
 
-    def rename(self, src: str, dst: str) -> bool:
-        """Move a folder into place; atomic on HDFS and local file systems."""
+    def publish(self, src: str, dst: str) -> bool:
+        """Move a folder this process wrote into place, in one step on HDFS and local
+        file systems. Returns False, and moves nothing, when ``dst`` exists already."""
         fs, s = self._path(src)
         _, d = self._path(dst)
         fs.mkdirs(d.getParent())
-        return bool(fs.rename(s, d))
+        hadoop = self._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(fs.getUri(), self._conf)
+        try:
+            files.rename(s, d, self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in error.java_exception.toString():
+                return False
+            raise
+        _made.discard(src)
+        _made.add(dst)
+        return True
+
+    def made(self, path: str) -> None:
+        """Note that this process makes ``path``, so that it may remove it later."""
+        _made.add(path)
+
+    def is_own(self, path: str) -> bool:
+        return path in _made
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that this process has made; anything else is an error."""
+        if path not in _made:
+            raise ValueError(f"{path} was not made by this process")
+        fs, p = self._path(path)
+        fs.delete(p, True)
+        _made.discard(path)
 
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._path(path)

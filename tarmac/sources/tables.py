@@ -7,10 +7,15 @@ reader sees a folder whole or not at all, and a replayed write is a no-op:
                       id (bronze tables, change logs, metrics, quarantine). The
                       table is every batch folder, read recursively; columns
                       added by later batches read as NULL in earlier ones.
-* ``VersionedTable``  replace-whole: one ``v-NNNNNNNNNN`` folder per version
-                      (silver and gold tables). Readers take the highest
-                      version, so a rewrite or compaction is never seen half
-                      done and never mixes old and new files.
+* ``VersionedTable``  one ``v-NNNNNNNNNN`` folder per version (silver and gold
+                      tables). Readers take the highest version, so a rewrite
+                      or compaction is never seen half done. A version holds
+                      all rows, or only those of the keys it replaces in the
+                      version before; reads then leave older copies of these
+                      keys out, until compaction writes all rows again.
+
+Writers don't lock. Each builds the next version from the latest one; when another
+writer has taken its number, it gets a ``Conflict`` and builds on that version anew.
 
 Each folder stores its schema in ``_schema.json``; names starting with ``_``
 are hidden from Spark's readers, as are in-progress ``_tmp-*`` folders.
@@ -20,14 +25,31 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tarmac.sources.storage import Storage
 
 SCHEMA_FILE = "_schema.json"
 BATCH_FILE = "_batch.json"  # the last batch a table version holds
+PART_FILE = "_part.json"  # the version whose keys a partial version replaces, and their columns
+KEYS_DIR = "_keys"  # the keys it replaces
+READERS_DIR = "_readers"  # a file for each version that a reader holds
+
+
+MOST_TRIES = 10  # versions lost to other writers before giving up
+
+T = TypeVar("T")
+
+
+class Conflict(RuntimeError):
+    """Another writer has published this version first."""
 
 
 def widen_schema(schemas: list[StructType]) -> StructType:
@@ -41,13 +63,17 @@ def widen_schema(schemas: list[StructType]) -> StructType:
 
 def _write_folder(
     spark: SparkSession, df: DataFrame, root: str, final_name: str,
-    partition_by: str | None = None, balanced: bool = True, batch_id: int | None = None,
-) -> str:
+    partition_by: str | None = None, balanced: bool = True,
+    notes: dict[str, object] | None = None, keys: DataFrame | None = None, schema: StructType | None = None,
+) -> bool:
+    """Write a folder whole and publish it; False when it exists already.
+    ``notes`` are small documents kept beside the data."""
     store = Storage(spark)
     final = f"{root}/{final_name}"
     if store.exists(final):
-        return final
+        return False
     tmp = f"{root}/_tmp-{final_name}-{uuid.uuid4().hex[:8]}"
+    store.made(tmp)
     out = df
     if balanced:
         # Rebalance lets adaptive execution size the output files from the data
@@ -57,12 +83,15 @@ def _write_folder(
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(tmp)
-    store.write_text(f"{tmp}/{SCHEMA_FILE}", df.schema.json())
-    if batch_id is not None:
-        store.write_json(f"{tmp}/{BATCH_FILE}", batch_id)
-    if not store.rename(tmp, final) and not store.exists(final):
-        raise RuntimeError(f"could not publish {final}")
-    return final
+    if keys is not None:
+        keys.write.parquet(f"{tmp}/{KEYS_DIR}")
+    store.write_text(f"{tmp}/{SCHEMA_FILE}", (schema or df.schema).json())
+    for name, note in (notes or {}).items():
+        store.write_json(f"{tmp}/{name}", note)
+    if store.publish(tmp, final):
+        return True
+    store.remove(tmp)
+    return False
 
 
 def _folder_schema(spark: SparkSession, folder: str) -> StructType | None:
@@ -89,7 +118,8 @@ class BatchTable:
 
     def append(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> str:
         """Write one batch; a batch id already present is left as it is."""
-        return _write_folder(self.spark, df, self.root, self.name(batch_id), partition_by)
+        _write_folder(self.spark, df, self.root, self.name(batch_id), partition_by)
+        return f"{self.root}/{self.name(batch_id)}"
 
     def schema(self, below: int | None = None) -> StructType | None:
         ids = [i for i in self.batch_ids() if below is None or i < below]
@@ -111,6 +141,35 @@ class BatchTable:
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
+class Withdrawals:
+    """Files taken back out of a bronze table: its readers leave their rows out.
+
+    Bronze folders are never rewritten, since streams would then meet the remaining
+    rows again; the names of withdrawn files are kept beside them instead.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.table = BatchTable(spark, f"{table_dir}/_withdrawn")
+
+    def files(self) -> DataFrame | None:
+        return self.table.read()
+
+    def new(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` (column ``source_file``) that aren't withdrawn yet."""
+        known = self.files()
+        files = files.select("source_file").dropna().distinct()
+        return files if known is None else files.join(known, "source_file", "left_anti")
+
+    def add(self, files: DataFrame) -> None:
+        ids = self.table.batch_ids()
+        self.table.append(self.new(files), max(ids, default=-1) + 1)
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those from withdrawn files."""
+        known = self.files()
+        return rows if known is None else rows.join(known, "source_file", "left_anti").select(*rows.columns)
+
+
 class VersionedTable:
     PREFIX = "v-"
 
@@ -137,9 +196,40 @@ class VersionedTable:
         return self.storage.exists(self.path(version))
 
     def write(self, df: DataFrame, version: int, balanced: bool = True, batch_id: int | None = None) -> str:
-        """Publish ``df`` as ``version``; an existing version is left as it is.
-        ``batch_id`` names the last batch it holds, published with the data."""
-        return _write_folder(self.spark, df, self.root, self.name(version), self.partition_by, balanced, batch_id)
+        """Publish ``df`` as ``version``.
+
+        ``batch_id`` names the last batch it holds, published with the data. An existing
+        version stays as it is; with a ``batch_id`` that raises ``Conflict``, since
+        another writer has built it.
+        """
+        notes = {} if batch_id is None else {BATCH_FILE: batch_id}
+        new = _write_folder(self.spark, df, self.root, self.name(version), self.partition_by, balanced, notes)
+        if not new and batch_id is not None:
+            raise Conflict(f"{self.path(version)} exists")
+        return self.path(version)
+
+    def replace(self, rows: DataFrame, keys: DataFrame, base: int, batch_id: int) -> str:
+        """Publish the version after ``base`` by writing only what changes.
+
+        All rows of ``keys`` (one row per key) are replaced by ``rows``; a key without new
+        rows disappears. Other rows are not read or written. New columns are NULL in them.
+        """
+        schema = widen_schema([self.schema(base), rows.schema])
+        notes = {BATCH_FILE: batch_id, PART_FILE: {"base": base, "keys": keys.columns}}
+        new = _write_folder(self.spark, rows, self.root, self.name(base + 1), self.partition_by,
+                            notes=notes, keys=keys, schema=schema)
+        if not new:
+            raise Conflict(f"{self.path(base + 1)} exists")
+        return self.path(base + 1)
+
+    def parts(self, version: int | None = None) -> list[int]:
+        """The versions whose folders make up a version, newest first; the last one holds all rows of its time."""
+        at = self.latest() if version is None else version
+        found = []
+        while at is not None:
+            found.append(at)
+            at = self.storage.read_json(f"{self.path(at)}/{PART_FILE}", {}).get("base")
+        return found
 
     def batch_of(self, version: int) -> int:
         """The last batch a version holds. It is kept apart from version numbers,
@@ -162,8 +252,100 @@ class VersionedTable:
         if v is None:
             return None
         schema = self.schema(v)
-        return self.spark.read.schema(schema).parquet(self.path(v)).select(*schema.fieldNames())
+
+        def stored(part: int) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(self.path(part)).select(*schema.fieldNames())
+
+        *newer, full = self.parts(v)
+        if not newer:
+            return stored(full)
+        keys = self.storage.read_json(f"{self.path(v)}/{PART_FILE}")["keys"]
+        replaced = self._replaced(newer, keys, schema)
+        rows = stored(full).join(replaced, keys, "left_anti")
+        for part in newer:
+            latest = replaced.where(F.col("__part") == part)
+            rows = rows.unionByName(stored(part).join(latest, keys, "left_semi") if len(newer) > 1 else stored(part))
+        return rows
+
+    def _replaced(self, parts: Sequence[int], keys: list[str], schema: StructType) -> DataFrame:
+        """Keys that partial versions replace, each with the newest of them (``__part``)."""
+        key_schema = StructType([schema[k] for k in keys])
+        found = [self.spark.read.schema(key_schema).parquet(f"{self.path(p)}/{KEYS_DIR}").withColumn(
+            "__part", F.lit(p)) for p in parts]
+        if len(found) == 1:
+            return found[0]
+        return reduce(DataFrame.unionByName, found).groupBy(*keys).agg(F.max("__part").alias("__part"))
 
     def files(self, version: int | None = None) -> list[tuple[str, int]]:
-        v = self.latest() if version is None else version
-        return [] if v is None else self.storage.list_files(self.path(v))
+        return [f for v in self.parts(version) for f in self.storage.list_files(self.path(v))]
+
+    @contextmanager
+    def reading(self) -> Iterator[tuple[int | None, DataFrame | None]]:
+        """The latest version and its rows, kept from removal until the block ends."""
+        while True:
+            version = self.latest()
+            if version is None:
+                yield None, None
+                return
+            mark = f"{self.root}/{READERS_DIR}/{self.name(version)}.{uuid.uuid4().hex[:12]}"
+            self.storage.made(mark)
+            self.storage.write_text(mark, "")
+            # Whoever removes a version hides it first and then looks for marks.
+            if self.has_version(version):
+                break
+            self.storage.remove(mark)
+        try:
+            yield version, self.read(version)
+        finally:
+            self.storage.remove(mark)
+
+    def update(self, build: Callable[[int | None, DataFrame | None], T]) -> T:
+        """Build a version on top of the latest one, again if another writer was faster.
+
+        ``build`` gets the latest version and its rows (None in a new table) and
+        publishes the next one by ``write`` or ``replace``.
+        """
+        for _ in range(MOST_TRIES):
+            with self.reading() as (version, rows):
+                try:
+                    return build(version, rows)
+                except Conflict:
+                    continue
+        raise Conflict(f"{self.root} was changed by other writers {MOST_TRIES} times in a row")
+
+    def compact(self) -> int:
+        """Write all rows of the latest version to few, large files as the next one; returns its number."""
+
+        def whole(version: int | None, rows: DataFrame | None) -> int:
+            if version is None:
+                raise ValueError(f"nothing to compact under {self.root}")
+            self.write(rows, version + 1, batch_id=self.batch_of(version))
+            return version + 1
+
+        return self.update(whole)
+
+    def _in_use(self) -> set[int]:
+        """Versions that make up the latest one or one that a reader holds."""
+        marks = self.storage.list_files(f"{self.root}/{READERS_DIR}")
+        held = {int(path.rsplit("/", 1)[1].split(".")[0][len(self.PREFIX):]) for path, _ in marks}
+        return {part for v in {self.latest(), *held} if v is not None and self.has_version(v) for part in self.parts(v)}
+
+    def remove_superseded(self) -> list[int]:
+        """Remove versions that no current row and no reader needs any more, and return them.
+
+        Only versions that this process wrote are removed. Readers that hold a version
+        longer than it is the latest must read it in a ``reading`` block.
+        """
+        gone = []
+        for version in self.versions():
+            if not self.storage.is_own(self.path(version)) or version in self._in_use():
+                continue
+            hidden = f"{self.root}/_old-{self.name(version)}-{uuid.uuid4().hex[:8]}"
+            self.storage.publish(self.path(version), hidden)
+            late = any(self.name(version) in path for path, _ in self.storage.list_files(f"{self.root}/{READERS_DIR}"))
+            if late:  # a reader came just before
+                self.storage.publish(hidden, self.path(version))
+            else:
+                self.storage.remove(hidden)
+                gone.append(version)
+        return gone

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.sources import landing
 from tarmac.sources.storage import Storage
-from tarmac.sources.tables import BatchTable
+from tarmac.sources.tables import BatchTable, Withdrawals
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NOW = "now"
@@ -202,17 +202,18 @@ def import_rows(spark: SparkSession, spec: IngestSpec, rows: DataFrame, name: st
         _store_columns(spark, spec, wide)
     tmp = f"{spec.table_dir}/_tmp-import-{name}"
     rows.write.mode("errorifexists").parquet(tmp)
-    store.rename(tmp, folder)
+    store.publish(tmp, folder)
 
 
 def read_bronze(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     """The bronze table under the dataset's widened schema (columns a batch
-    did not carry read as NULL)."""
+    did not carry read as NULL), without withdrawn files."""
     schema = bronze_schema(stored_columns(spark, spec))
     folders = Storage(spark).list_dirs(spec.table_dir)
     if not any(f.startswith((BatchTable.PREFIX, "import-")) for f in folders):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(spec.table_dir)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(spec.table_dir)
+    return Withdrawals(spark, spec.table_dir).leave_out(rows)
 
 
 def read_manifest(spark: SparkSession, spec: IngestSpec) -> DataFrame:

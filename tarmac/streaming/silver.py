@@ -6,11 +6,12 @@ windows are not allowed directly on streams):
 1. the batch is skipped when its silver version already exists (replay after a
    crash between the write and the checkpoint commit);
 2. rule metrics and quarantined rows are written under the batch id;
-3. accepted changes are merged into the latest stored silver version, touching
-   only the keys in the batch; a type 2 table also appends the batch to its
-   change log, which rebuilds of late-touched keys read;
-4. the merged table is published as a new version that names the batch; a batch
-   without accepted rows leaves the table as it is.
+3. the rows of the keys in the batch are built anew; a type 2 table also appends
+   the batch to its change log, which rebuilds of late-touched keys read;
+4. these rows alone are written, as a new version that names the batch and
+   replaces the stored rows of its keys; a batch without accepted rows leaves the
+   table as it is;
+5. once reads have to put many such versions together, the table is compacted.
 
 The bronze table is append-only (new batch folders only), so the stream never
 sees rewritten rows and needs no change-commit filtering.
@@ -32,12 +33,12 @@ from tarmac.plans.airline import (
     LAST_UPDATED,
     SOURCE_FILE,
     accepted_changes,
-    merge_into_silver,
     quarantined,
+    rebuilt_silver,
     rule_metrics,
     silver_from_changes,
 )
-from tarmac.sources.tables import BatchTable, VersionedTable
+from tarmac.sources.tables import BatchTable, VersionedTable, Withdrawals
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ class SilverSpec:
     silver_dir: str
     state_dir: str
     quality_dir: str
+    # Versions that reads put together before the stream compacts the table.
+    most_parts: int = 8
 
     @property
     def checkpoint(self) -> str:
@@ -72,35 +75,56 @@ def table(spark: SparkSession, spec: SilverSpec) -> VersionedTable:
 def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_id: int) -> bool:
     """Apply one batch of bronze rows; returns False when it was already applied."""
     silver = table(spark, spec)
-    applied, version = silver.last_batch(), silver.latest()
+    applied = silver.last_batch()
     if applied is not None and batch_id <= applied:
         return False
     feed = spec.feed
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    withdrawn = Withdrawals(spark, spec.bronze_dir)
+    batch = withdrawn.leave_out(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = rule_metrics(batch, feed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         BatchTable(spark, spec.metrics_dir).append(metrics, batch_id)
         BatchTable(spark, spec.quarantine_dir).append(quarantined(batch, feed), batch_id)
         changes = accepted_changes(batch, feed)
-        stored = silver.read()
-        if stored is not None and changes.isEmpty():
+        if applied is not None and changes.isEmpty():
             return True  # the table stays as it is
+        earlier = None
         if feed.scd_type == 2:
             log = BatchTable(spark, spec.change_log)
             earlier = log.read(below=batch_id)
-            log.append(cdc.compact_log(changes, [feed.key], LAST_UPDATED, [SOURCE_FILE]), batch_id)
-            if stored is None or earlier is None:
-                merged = silver_from_changes(changes, feed)
-            else:
-                merged = merge_into_silver(stored, changes, feed, earlier)
-        else:
-            merged = silver_from_changes(changes, feed) if stored is None else merge_into_silver(stored, changes, feed)
-        silver.write(merged, 0 if version is None else version + 1, batch_id=batch_id)
+            earlier = earlier and withdrawn.leave_out(earlier)
+            # One change per file, so that another one takes its place when a file is withdrawn.
+            log.append(cdc.compact_log(changes, [feed.key, SOURCE_FILE], LAST_UPDATED), batch_id)
+
+        def merge(version: int | None, stored: DataFrame | None) -> str:
+            if stored is None or feed.scd_type == 2 and earlier is None:
+                return silver.write(silver_from_changes(changes, feed), 0 if version is None else version + 1,
+                                    batch_id=batch_id)
+            return silver.replace(rebuilt_silver(stored, changes, feed, earlier), cdc.touched(changes, [feed.key]),
+                                  version, batch_id)
+
+        silver.update(merge)
+        if len(silver.parts()) > spec.most_parts:
+            silver.compact()
     finally:
         batch.unpersist()
     return True
 
 
+def withdraw(spark: SparkSession, spec: SilverSpec, bronze: DataFrame, files: DataFrame) -> None:
+    """Undo the merge of some bronze files (``source_file``), as if they had never landed.
+
+    Keys with accepted rows in these files are built anew from the other rows of
+    ``bronze``, the whole table; a key without any disappears.
+    """
+    silver, feed = table(spark, spec), spec.feed
+    changes = accepted_changes(bronze, feed)
+    keys = cdc.touched(changes.join(files, SOURCE_FILE, "left_semi"), [feed.key])
+    others = changes.join(files, SOURCE_FILE, "left_anti").select(*changes.columns).join(keys, feed.key, "left_semi")
+    silver.update(lambda version, stored: version is not None and silver.replace(
+        silver_from_changes(others, feed), keys, version, silver.batch_of(version)))
+
+
 def ensure_table(spark: SparkSession, spec: SilverSpec, bronze_schema: str) -> None:
     """Give a feed without any rows so far an empty silver table."""
     silver = table(spark, spec)
@@ -116,11 +140,14 @@ def start(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     on_batch_written: Callable[[int], None] | None = None,
+    keep_superseded: bool = True,
 ) -> StreamingQuery:
     """Start maintaining one silver table from its bronze folder.
 
     ``on_batch_written`` runs after a batch's output is published and before
-    Spark records the batch as done.
+    Spark records the batch as done. With ``keep_superseded`` off, table versions that
+    this stream wrote are then removed once neither the latest version nor a reader
+    needs them.
     """
     reader = spark.readStream.schema(bronze_schema).option("recursiveFileLookup", "true")
     # Bronze files count as new whatever their age; the checkpoint alone says what was read.
@@ -133,6 +160,8 @@ def start(
         merge_batch(spark, spec, batch, batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
+        if not keep_superseded:
+            table(spark, spec).remove_superseded()
 
     writer = source.writeStream.foreachBatch(run_batch).option("checkpointLocation", spec.checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
