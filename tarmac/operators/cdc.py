@@ -85,6 +85,17 @@ def latest(df: DataFrame, keys: Sequence[str], sequence: str, tie_break: Sequenc
     return out.select(*keys, "__row.*").select(*df.columns)
 
 
+def newest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of each key that are greatest by ``order``, all of them where several are.
+
+    Spark drops other rows before the shuffle, so a hot key doesn't land whole in one
+    task. Rows with a NULL key or first order column are left out.
+    """
+    df = _non_null(df, [*keys, order[0]])
+    by_order = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("__rank", F.rank().over(by_order)).where(F.col("__rank") == 1).drop("__rank")
+
+
 def history(
     df: DataFrame,
     keys: Sequence[str],

@@ -263,4 +263,8 @@ class Lake:
         return dimension(self.silver(name), name)
 
     def fact(self) -> DataFrame:
-        return fact(self.silver("bookings"))
+        """Current bookings. A booking's open version has the values of its latest
+        change, so no history is built; and since only rows without a booking id are
+        dropped, rows of older files need no cleaning."""
+        rows = cdc.newest(self.bronze["bookings"].drop(RESCUED), [BOOKINGS.key], [LAST_UPDATED, SOURCE_FILE])
+        return cdc.latest(accepted_changes(rows, BOOKINGS), [BOOKINGS.key], LAST_UPDATED).select(*FACT_COLUMNS)
