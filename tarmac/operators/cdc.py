@@ -329,6 +329,20 @@ def merge_history(
     return kept.unionByName(redo, allowMissingColumns=True)
 
 
+def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What turns ``old`` into ``new``, two tables with one row per key.
+
+    One row per key that differs in any column of ``new``, NULL being equal to NULL: the
+    new values, ``change`` (insert, update or delete) and ``was``, the old values.
+    """
+    others = [c for c in new.columns if c != key]
+    before = old.select(key, F.struct(*others).alias("was"))
+    after = new.select(key, F.struct(*others).alias("now"))
+    change = F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    both = before.join(after, key, "full").where(~F.col("was").eqNullSafe(F.col("now")))
+    return both.select(key, change.alias("change"), "now.*", "was")
+
+
 def skip_changing_commits(changes: DataFrame, keys: Sequence[str], commit: Sequence[str]) -> DataFrame:
     """Read a change feed as append-only: keep whole commits that only add new
     keys, skip whole commits holding any key seen in an earlier commit.

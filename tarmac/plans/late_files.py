@@ -66,3 +66,17 @@ def withdraw_stale_files(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.withdraw_files(spark, layout, BOOKINGS.name, stale)
     return pipeline.silver_table(spark, layout, BOOKINGS.name).select(
         KEY, *TRACKED, LAST_UPDATED, SOURCE_FILE, cdc.START_AT, cdc.END_AT)
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that each of two refreshes of the fact inserted or changed, for copies of the fact elsewhere."""
+    layout = pipeline.Layout(scratch_dir(spark, "change-feed"))
+    deliveries = {"stored": read_raw(spark, data_dir, BOOKINGS)}
+    deliveries |= {t: landed_rows(spark, data_dir, BOOKINGS.name, t) for t in LANDED}
+    for name, rows in deliveries.items():
+        ingest.import_rows(spark, layout.ingest_spec(BOOKINGS.name), rows, name)
+        pipeline.build_silver(spark, layout, [BOOKINGS.name])
+        pipeline.refresh_gold(spark, layout)
+    return pipeline.gold_changes(spark, layout, "fact_bookings").select(
+        "refresh", KEY, "change", "flight_id", "passenger_id", "booking_date", "amount",
+        F.col("was.booking_date").alias("old_booking_date"))

@@ -5,7 +5,8 @@ Layout under ``root``::
     landing/<dataset>/...            landed CSV files (input)
     bronze/<dataset>/batch-*/        append-only bronze tables
     silver/<table>/v-*/              silver tables, one version per merged batch
-    gold/<table>/v-*/                gold star schema, one version per refresh
+    gold/<table>/v-*/                gold star schema, one version per refresh that changed it
+    changes/<table>/batch-*/         rows each refresh inserted, updated or deleted
     quality/metrics|quarantine/...   per-batch rule counts and dropped rows
     state/...                        stream checkpoints, stored schemas, change logs
 
@@ -17,14 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.airline import DIM_COLUMNS, FEEDS, dimension, fact
+from tarmac.operators import cdc
+from tarmac.plans.airline import FEEDS, dimension, fact
 from tarmac.sources.catalog import Published, publish
 from tarmac.sources.storage import Storage
-from tarmac.sources.tables import VersionedTable, Withdrawals
+from tarmac.sources.tables import BatchTable, VersionedTable, Withdrawals
 from tarmac.streaming import ingest, silver
 
 SILVER_NAMES = {name: f"silver_{name}" for name in FEEDS}
@@ -59,6 +62,9 @@ class Layout:
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    def gold_changes(self, name: str) -> str:
+        return f"{self.root}/changes/{name}"
+
     def gold_state(self, name: str) -> str:
         return f"{self.root}/state/gold/{name}"
 
@@ -105,48 +111,82 @@ def silver_table(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame
     return silver.read(spark, layout.silver_spec(dataset))
 
 
-def _gold_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    frames = {}
-    bookings = silver_table(spark, layout, "bookings")
-    if bookings is not None:
-        frames["fact_bookings"] = fact(bookings)
-    for d in DIM_COLUMNS:
-        s = silver_table(spark, layout, d)
-        if s is not None:
-            frames[f"dim_{d}"] = dimension(s, d)
-    return frames
+def source_of(name: str) -> str:
+    """The feed that a gold table is made from."""
+    return "bookings" if name == "fact_bookings" else name.removeprefix("dim_")
+
+
+def _gold_versions(spark: SparkSession, layout: Layout, name: str) -> VersionedTable:
+    return VersionedTable(spark, layout.gold(name), "booking_date" if name == "fact_bookings" else None)
 
 
-def _silver_versions(spark: SparkSession, layout: Layout) -> dict[str, int | None]:
-    return {d: silver.table(spark, layout.silver_spec(d)).latest() for d in FEEDS}
+# Versions that reads put together before a refresh compacts a gold table.
+MOST_PARTS = 8
 
 
 def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, str]:
-    """Rewrite gold from the latest silver versions as new gold versions; a
-    table whose silver input has not changed keeps its current version."""
-    storage = Storage(spark)
-    versions = _silver_versions(spark, layout)
+    """Bring every gold table up to date with its silver table; returns their latest folders.
+
+    A refresh compares only keys that silver has changed since the last one (all keys
+    once silver was compacted), stores the differences under ``gold_changes`` and writes
+    no other rows. A table without differences keeps its version.
+    """
     published = {}
-    for name, df in _gold_frames(spark, layout).items():
-        partition = "booking_date" if name == "fact_bookings" else None
-        source = "bookings" if name == "fact_bookings" else name.removeprefix("dim_")
-        inputs = {source: versions[source]}
-        table = VersionedTable(spark, layout.gold(name), partition)
-        current = table.latest()
-        if current is not None:
-            seen = storage.read_json(f"{layout.gold_state(name)}/{current:010d}.json")
-            if seen == inputs:
-                published[name] = table.path(current)
-                continue
-        version = 0 if current is None else current + 1
-        published[name] = table.write(df, version)
-        storage.write_json(f"{layout.gold_state(name)}/{version:010d}.json", inputs)
+    for name in GOLD_TABLES:
+        source = source_of(name)
+        with silver.table(spark, layout.silver_spec(source)).reading() as (version, rows):
+            if version is not None:
+                published[name] = _refresh(spark, layout, name, source, version, rows)
     return published
 
 
+def _refresh(spark: SparkSession, layout: Layout, name: str, source: str, version: int, rows: DataFrame) -> str:
+    storage, table, key = Storage(spark), _gold_versions(spark, layout, name), FEEDS[source].key
+    new = fact(rows) if name == "fact_bookings" else dimension(rows, source)
+    changes = BatchTable(spark, layout.gold_changes(name))
+    # One document per finished refresh names the silver version it took in.
+    docs = sorted(path for path, _ in storage.list_files(layout.gold_state(name)))
+    turn, seen = len(docs), storage.read_json(docs[-1]) if docs else None
+
+    def finish(version: int | None) -> None:
+        storage.write_json(f"{layout.gold_state(name)}/{turn:010d}.json", version)
+
+    if table.latest() is None:
+        table.write(new, 0, batch_id=0)
+        finish(version)
+    elif changes.has_batch(turn):  # a refresh that broke off; what it took in isn't known
+        _apply(table, changes.batch(turn), new.columns, key, turn)
+        finish(None)
+        return _refresh(spark, layout, name, source, version, rows)
+    elif seen != version:
+        old = table.read()
+        keys = None if seen is None else silver.table(spark, layout.silver_spec(source)).keys_since(seen)
+        if keys is not None:
+            old, new = old.join(keys, key, "left_semi"), new.join(keys, key, "left_semi")
+        changes.append(cdc.row_changes(old, new, key), turn)
+        _apply(table, changes.batch(turn), new.columns, key, turn)
+        finish(version)
+    return table.path(table.latest())
+
+
+def _apply(table: VersionedTable, changes: DataFrame, columns: list[str], key: str, turn: int) -> None:
+    if changes.isEmpty():
+        return
+    table.update(lambda version, _: table.replace(
+        changes.where("change != 'delete'").select(*columns), changes.select(key), version, turn))
+    if len(table.parts()) > MOST_PARTS:
+        table.compact()
+
+
 def gold_table(spark: SparkSession, layout: Layout, name: str) -> DataFrame | None:
-    partition = "booking_date" if name == "fact_bookings" else None
-    return VersionedTable(spark, layout.gold(name), partition).read()
+    return _gold_versions(spark, layout, name).read()
+
+
+def gold_changes(spark: SparkSession, layout: Layout, name: str) -> DataFrame | None:
+    """What each refresh of a gold table changed: ``refresh``, the key, ``change``, new values and old ones (``was``)."""
+    table = BatchTable(spark, layout.gold_changes(name))
+    batches = [table.batch(i).withColumn("refresh", F.lit(i)) for i in table.batch_ids()]
+    return reduce(DataFrame.unionByName, batches) if batches else None
 
 
 def run(spark: SparkSession, layout: Layout, **ingest_options) -> DataFrame:
@@ -196,11 +236,10 @@ def published_tables(spark: SparkSession, layout: Layout) -> list[Published]:
             name = SILVER_NAMES[d]
             out.append(Published("silver", name, t.path(v), t.schema(v), COMMENTS[name], FEEDS[d].partition_by))
     for name in GOLD_TABLES:
-        partition = "booking_date" if name == "fact_bookings" else None
-        t = VersionedTable(spark, layout.gold(name), partition)
-        v = t.latest()
+        t = _gold_versions(spark, layout, name)
+        v = t.compact() if len(t.parts()) > 1 else t.latest()
         if v is not None:
-            out.append(Published("gold", name, t.path(v), t.schema(v), COMMENTS[name], partition))
+            out.append(Published("gold", name, t.path(v), t.schema(v), COMMENTS[name], t.partition_by))
     return out
 
 

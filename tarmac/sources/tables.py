@@ -121,6 +121,11 @@ class BatchTable:
         _write_folder(self.spark, df, self.root, self.name(batch_id), partition_by)
         return f"{self.root}/{self.name(batch_id)}"
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        path = f"{self.root}/{self.name(batch_id)}"
+        return self.spark.read.schema(_folder_schema(self.spark, path)).parquet(path)
+
     def schema(self, below: int | None = None) -> StructType | None:
         ids = [i for i in self.batch_ids() if below is None or i < below]
         schemas = [_folder_schema(self.spark, f"{self.root}/{self.name(i)}") for i in ids]
@@ -276,6 +281,16 @@ class VersionedTable:
             return found[0]
         return reduce(DataFrame.unionByName, found).groupBy(*keys).agg(F.max("__part").alias("__part"))
 
+    def keys_since(self, version: int) -> DataFrame | None:
+        """Keys replaced after ``version``; None where a rewrite of the whole table came between."""
+        newer = [v for v in self.parts() if v > version]
+        if not newer:
+            return None
+        oldest = self.storage.read_json(f"{self.path(newer[-1])}/{PART_FILE}")
+        if oldest is None or oldest["base"] != version:
+            return None
+        return self._replaced(newer, oldest["keys"], self.schema(self.latest())).select(*oldest["keys"])
+
     def files(self, version: int | None = None) -> list[tuple[str, int]]:
         return [f for v in self.parts(version) for f in self.storage.list_files(self.path(v))]
 

@@ -75,6 +75,8 @@ def test_merges_go_on_after_a_withdrawal(spark, tables):
     files = spark.createDataFrame([("file:/l/d",)], "source_file string")
     assert pipeline.withdraw_files(spark, layout, "bookings", files)
     assert not pipeline.withdraw_files(spark, layout, "bookings", files)
+    written = pipeline.refresh_gold(spark, layout)
+    assert written == pipeline.refresh_gold(spark, layout)
     fact = {r.booking_id: r.amount for r in pipeline.gold_table(spark, layout, "fact_bookings").collect()}
     assert fact == {"B1": 110.0, "B3": 30.0}
     land("c", "b")  # touches bookings that the withdrawn file held
@@ -83,3 +85,11 @@ def test_merges_go_on_after_a_withdrawal(spark, tables):
     expected = silver(rows, BOOKINGS)
     assert_same(pipeline.silver_table(spark, layout, "bookings").select(*expected.columns).collect(), expected.collect())
     assert accepted_changes(rows, BOOKINGS).count() == 7
+
+
+def test_change_feed_turns_one_fact_into_the_next(spark, tables):
+    got = {(r.refresh, r.booking_id): (r.change, r.amount) for r in late_files.fact_change_feed(spark, tables).collect()}
+    assert got == {
+        (1, "B1"): ("update", 110.0), (1, "B2"): ("update", 200.0), (1, "B3"): ("insert", 30.0),
+        (1, "B4"): ("insert", 4.0), (2, "B4"): ("update", 5.0),  # B2 ends at 200 again, B3 is sent unchanged
+    }
