@@ -82,15 +82,18 @@ def distinct_headers(files: DataFrame, text: Column) -> list[str]:
 
 
 def _bind(line: Column, names: Sequence[str], columns: Sequence[str]) -> Column:
-    """Parse ``line`` with a header's schema and re-order its fields to ``columns``."""
+    """Parse ``line`` once with a header's schema and re-order its fields to ``columns``."""
     schema = ", ".join(f"`c{i}` string" for i in range(len(names))) + ", `_corrupt` string"
     parsed = F.from_csv(line, schema, _CSV_OPTIONS)
     position = {n: i for i, n in enumerate(names)}
-    fields = [
-        (parsed.getField(f"c{position[c]}") if c in position else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ]
-    return F.struct(*fields, parsed.getField("_corrupt").alias(RESCUED))
+
+    def ordered(fields: Column) -> Column:
+        found = [(fields.getField(f"c{position[c]}") if c in position else F.lit(None).cast("string")).alias(c)
+                 for c in columns]
+        return F.struct(*found, fields.getField("_corrupt").alias(RESCUED))
+
+    # Taken field by field, the line would be parsed again for each of them.
+    return F.transform(F.array(parsed), ordered)[0]
 
 
 def parse_lines(lines: DataFrame, headers: dict[str, list[str]], columns: Sequence[str]) -> DataFrame:
