@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def _passes_drop_rules(rules: Sequence[Rule]) -> Column:
     return cond
 
 
+def dropped(rules: Sequence[Rule]) -> Column:
+    """Whether a drop rule removes the row."""
+    return reduce(Column.__or__, [~F.coalesce(r.column(), F.lit(False)) for r in rules if r.action == DROP], F.lit(False))
+
+
 def _drop_status(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.drop(*[_status_col(r) for r in rules])
 

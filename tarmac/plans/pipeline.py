@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cdc
-from tarmac.plans.airline import FEEDS, dimension, fact
+from tarmac.operators.quality import dropped
+from tarmac.plans.airline import FEEDS, RESCUED, SOURCE_FILE, cleaned, dimension, fact
 from tarmac.sources.catalog import Published, publish
 from tarmac.sources.storage import Storage
-from tarmac.sources.tables import BatchTable, VersionedTable, Withdrawals
+from tarmac.sources.tables import BatchTable, LeftOut, VersionedTable
 from tarmac.streaming import ingest, silver
 
 SILVER_NAMES = {name: f"silver_{name}" for name in FEEDS}
@@ -88,6 +89,26 @@ def build_silver(spark: SparkSession, layout: Layout, datasets: Iterable[str] =
         silver.ensure_table(spark, layout.silver_spec(d), schemas[d])
 
 
+def _change_files(spark: SparkSession, layout: Layout, dataset: str, files: DataFrame, state: str) -> bool:
+    spec = layout.ingest_spec(dataset)
+    left_out = LeftOut(spark, spec.table_dir)
+    known = left_out.files(state)
+    files = files.select(SOURCE_FILE).dropna().distinct()
+    files = files if known is None else files.join(known, SOURCE_FILE, "left_anti")
+    if files.isEmpty():
+        return False
+    bronze = ingest.read_bronze(spark, spec)
+    chosen = bronze.join(files, SOURCE_FILE, "left_semi").select(*bronze.columns)
+    counts = left_out.admitted(bronze).join(files, SOURCE_FILE, "left_anti").select(*bronze.columns)
+    if state == LeftOut.RELEASED:
+        counts = counts.unionByName(chosen)
+    # Silver comes first: a run that breaks off here is repeated whole.
+    silver.rebuild(spark, layout.silver_spec(dataset), counts, chosen)
+    left_out.put(files, state)
+    refresh_gold(spark, layout)
+    return True
+
+
 def withdraw_files(spark: SparkSession, layout: Layout, dataset: str, files: DataFrame) -> bool:
     """Take landed files (``source_file``) back out of bronze, silver and gold.
 
@@ -96,15 +117,32 @@ def withdraw_files(spark: SparkSession, layout: Layout, dataset: str, files: Dat
     Returns False, and changes nothing, when all files are withdrawn already. After a
     failure it can be run again.
     """
-    spec = layout.ingest_spec(dataset)
-    withdrawn = Withdrawals(spark, spec.table_dir)
-    files = withdrawn.new(files)
-    if files.isEmpty():
-        return False
-    silver.withdraw(spark, layout.silver_spec(dataset), ingest.read_bronze(spark, spec), files)
-    withdrawn.add(files)
-    refresh_gold(spark, layout)
-    return True
+    return _change_files(spark, layout, dataset, files, LeftOut.WITHDRAWN)
+
+
+def release_files(spark: SparkSession, layout: Layout, dataset: str, files: DataFrame) -> bool:
+    """Let held files (``source_file``) reach silver and gold, as if they had never been held.
+
+    Files that aren't held are left alone. As for withdrawals, no stream may write this
+    dataset meanwhile, and a failed run can be repeated.
+    """
+    held = LeftOut(spark, layout.ingest_spec(dataset).table_dir).files(LeftOut.HELD)
+    return held is not None and _change_files(
+        spark, layout, dataset, files.join(held, SOURCE_FILE, "left_semi"), LeftOut.RELEASED)
+
+
+def hold_bad_files(spark: SparkSession, layout: Layout, dataset: str, rows: DataFrame, most_bad: float = 0.01) -> DataFrame:
+    """Keep newly ingested files with too many bad lines from silver until they are released.
+
+    ``rows`` are the files' bronze rows, not yet merged. Lines that were rescued or that a
+    drop rule removes are bad. Returns one row per file: ``source_file, n_lines, n_bad, held``.
+    """
+    bad = F.col("rescued") | dropped(FEEDS[dataset].rules)
+    checked = cleaned(rows.withColumn("rescued", F.col(RESCUED).isNotNull()), FEEDS[dataset])
+    files = checked.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(bad).alias("n_bad"))
+    files = files.withColumn("held", F.col("n_bad") > most_bad * F.col("n_lines"))
+    LeftOut(spark, layout.ingest_spec(dataset).table_dir).put(files.where("held"), LeftOut.HELD)
+    return files
 
 
 def silver_table(spark: SparkSession, layout: Layout, dataset: str) -> DataFrame | None:

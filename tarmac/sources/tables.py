@@ -146,33 +146,40 @@ class BatchTable:
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-class Withdrawals:
-    """Files taken back out of a bronze table: its readers leave their rows out.
+class LeftOut:
+    """Files of a bronze table whose rows its readers leave out.
 
-    Bronze folders are never rewritten, since streams would then meet the remaining
-    rows again; the names of withdrawn files are kept beside them instead.
+    ``HELD`` files stay in bronze but don't reach silver until they are released;
+    ``WITHDRAWN`` ones are gone from bronze too. Bronze folders are never rewritten,
+    since streams would then meet the remaining rows again; the state of files is kept
+    beside them instead, the latest entry of a file counting.
     """
 
+    HELD, WITHDRAWN, RELEASED = "held", "withdrawn", "released"
+
     def __init__(self, spark: SparkSession, table_dir: str):
-        self.table = BatchTable(spark, f"{table_dir}/_withdrawn")
+        self.table = BatchTable(spark, f"{table_dir}/_files")
 
-    def files(self) -> DataFrame | None:
-        return self.table.read()
+    def files(self, *states: str) -> DataFrame | None:
+        """Files (``source_file``) that are in one of these states; None when no file ever had a state."""
+        entries = [self.table.batch(i).withColumn("turn", F.lit(i)) for i in self.table.batch_ids()]
+        if not entries:
+            return None
+        latest = reduce(DataFrame.unionByName, entries).groupBy("source_file").agg(F.max_by("state", "turn").alias("state"))
+        return latest.where(F.col("state").isin(*states)).select("source_file")
 
-    def new(self, files: DataFrame) -> DataFrame:
-        """Those of ``files`` (column ``source_file``) that aren't withdrawn yet."""
-        known = self.files()
-        files = files.select("source_file").dropna().distinct()
-        return files if known is None else files.join(known, "source_file", "left_anti")
+    def put(self, files: DataFrame, state: str) -> None:
+        entries = files.select("source_file").dropna().distinct().withColumn("state", F.lit(state))
+        self.table.append(entries, max(self.table.batch_ids(), default=-1) + 1)
 
-    def add(self, files: DataFrame) -> None:
-        ids = self.table.batch_ids()
-        self.table.append(self.new(files), max(ids, default=-1) + 1)
+    def without(self, rows: DataFrame, *states: str) -> DataFrame:
+        """``rows`` without those from files in one of these states."""
+        files = self.files(*states)
+        return rows if files is None else rows.join(files, "source_file", "left_anti").select(*rows.columns)
 
-    def leave_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those from withdrawn files."""
-        known = self.files()
-        return rows if known is None else rows.join(known, "source_file", "left_anti").select(*rows.columns)
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` that may reach silver."""
+        return self.without(rows, self.HELD, self.WITHDRAWN)
 
 
 class VersionedTable:

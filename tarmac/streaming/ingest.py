@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.sources import landing
 from tarmac.sources.storage import Storage
-from tarmac.sources.tables import BatchTable, Withdrawals
+from tarmac.sources.tables import BatchTable, LeftOut
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NOW = "now"
@@ -213,7 +213,7 @@ def read_bronze(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     if not any(f.startswith((BatchTable.PREFIX, "import-")) for f in folders):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(spec.table_dir)
-    return Withdrawals(spark, spec.table_dir).leave_out(rows)
+    return LeftOut(spark, spec.table_dir).without(rows, LeftOut.WITHDRAWN)
 
 
 def read_manifest(spark: SparkSession, spec: IngestSpec) -> DataFrame:

@@ -38,7 +38,7 @@ from tarmac.plans.airline import (
     rule_metrics,
     silver_from_changes,
 )
-from tarmac.sources.tables import BatchTable, VersionedTable, Withdrawals
+from tarmac.sources.tables import BatchTable, LeftOut, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -79,22 +79,26 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
     if applied is not None and batch_id <= applied:
         return False
     feed = spec.feed
-    withdrawn = Withdrawals(spark, spec.bronze_dir)
-    batch = withdrawn.leave_out(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    files = LeftOut(spark, spec.bronze_dir)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        metrics = rule_metrics(batch, feed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        admitted = files.admitted(batch)
+        metrics = rule_metrics(admitted, feed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         BatchTable(spark, spec.metrics_dir).append(metrics, batch_id)
-        BatchTable(spark, spec.quarantine_dir).append(quarantined(batch, feed), batch_id)
-        changes = accepted_changes(batch, feed)
-        if applied is not None and changes.isEmpty():
-            return True  # the table stays as it is
+        BatchTable(spark, spec.quarantine_dir).append(quarantined(admitted, feed), batch_id)
+        changes = accepted_changes(admitted, feed)
         earlier = None
         if feed.scd_type == 2:
             log = BatchTable(spark, spec.change_log)
             earlier = log.read(below=batch_id)
-            earlier = earlier and withdrawn.leave_out(earlier)
-            # One change per file, so that another one takes its place when a file is withdrawn.
-            log.append(cdc.compact_log(changes, [feed.key, SOURCE_FILE], LAST_UPDATED), batch_id)
+            earlier = earlier and files.admitted(earlier)
+            # All files are logged, one change each, so that held ones can be released later and
+            # another file's change takes the place of a withdrawn one.
+            everything = accepted_changes(batch, feed)
+            if not everything.isEmpty():
+                log.append(cdc.compact_log(everything, [feed.key, SOURCE_FILE], LAST_UPDATED), batch_id)
+        if applied is not None and changes.isEmpty():
+            return True  # the table stays as it is
 
         def merge(version: int | None, stored: DataFrame | None) -> str:
             if stored is None or feed.scd_type == 2 and earlier is None:
@@ -111,18 +115,17 @@ def merge_batch(spark: SparkSession, spec: SilverSpec, batch: DataFrame, batch_i
     return True
 
 
-def withdraw(spark: SparkSession, spec: SilverSpec, bronze: DataFrame, files: DataFrame) -> None:
-    """Undo the merge of some bronze files (``source_file``), as if they had never landed.
+def rebuild(spark: SparkSession, spec: SilverSpec, bronze: DataFrame, files: DataFrame) -> None:
+    """Build all keys that occur in some files (``source_file``) anew from ``bronze``.
 
-    Keys with accepted rows in these files are built anew from the other rows of
-    ``bronze``, the whole table; a key without any disappears.
+    ``files`` are rows of the bronze table that joined or left it after their batch was
+    merged; ``bronze`` holds the rows that count now. A key without any disappears.
     """
     silver, feed = table(spark, spec), spec.feed
-    changes = accepted_changes(bronze, feed)
-    keys = cdc.touched(changes.join(files, SOURCE_FILE, "left_semi"), [feed.key])
-    others = changes.join(files, SOURCE_FILE, "left_anti").select(*changes.columns).join(keys, feed.key, "left_semi")
+    keys = cdc.touched(accepted_changes(files, feed), [feed.key])
+    changes = accepted_changes(bronze, feed).join(keys, feed.key, "left_semi")
     silver.update(lambda version, stored: version is not None and silver.replace(
-        silver_from_changes(others, feed), keys, version, silver.batch_of(version)))
+        silver_from_changes(changes, feed), keys, version, silver.batch_of(version)))
 
 
 def ensure_table(spark: SparkSession, spec: SilverSpec, bronze_schema: str) -> None:
