@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import bytes_column, stored
+from tarmac.llm.common import ROWS_AT_ONCE, bytes_column, stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 
@@ -53,9 +53,10 @@ def word_counts(docs: DataFrame, text_col: str = "text", *, least_length: int =
                 [pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for text in bytes_column(batch, "text"):
-                if text:
-                    seen.update(LETTERS.findall(text.lower().decode()))
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for text in bytes_column(batch.slice(start, ROWS_AT_ONCE), "text"):
+                    if text:
+                        seen.update(LETTERS.findall(text.lower().decode()))
                 if len(seen) > MOST_WORDS:
                     yield out()
                     seen.clear()
@@ -66,7 +67,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", *, least_length: int =
 
 
 # Distinct words a task holds before it hands on their counts.
-MOST_WORDS = 300_000
+MOST_WORDS = 200_000
 
 
 def letter_counts(word: str) -> tuple[int, ...]:
