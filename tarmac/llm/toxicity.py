@@ -1,148 +1,205 @@
 """Toxicity from the nearest labelled examples.
 
 Documents are compared with labelled examples by the cosine of their TF-IDF
-vectors over the terms that tell the classes apart. A block-max inverted index
-finds the exact nearest ones; their distance-weighted votes, calibrated on the
-examples themselves, are the score, and the neighbours are its evidence.
+vectors over every word of the examples. Document frequencies come from the whole
+corpus; words that are more frequent in one class weigh more. A block-max inverted
+index finds the exact nearest examples; their distance-weighted votes, calibrated
+on the examples themselves, are the score, and the neighbours are its evidence.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import bytes_column, fit_logistic, labelled_sample, logistic, map_rows, words_of
 
-# Lengths of word beginnings that count as terms beside the whole word.
-PREFIXES = (3, 4, 5, 6, 7)
 BLOCK = 64
 
 
-def terms_of(word: str) -> list[str]:
-    """The word, and its beginnings marked with a hyphen."""
-    return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
+def class_weights(toxic: np.ndarray, total: np.ndarray, n_toxic: float, n_clean: float, prior: float = 5.0) -> np.ndarray:
+    """How much each term tells the classes apart; never zero, so that every term counts.
 
+    ``toxic`` of the ``total`` examples with a term are toxic. ``prior`` examples
+    that follow the overall share keep rare terms from weighing much by chance.
+    """
+    share = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    in_toxic = (toxic + prior * share) / (n_toxic + prior)
+    in_clean = (total - toxic + prior * (1 - share)) / (n_clean + prior)
+    return 0.1 + np.log(in_toxic / in_clean) ** 2
+
+
+class Lists:
+    """Rows of numbered entries with a value each, stored end to end."""
+
+    def __init__(self, rows: np.ndarray, entries: np.ndarray, values: np.ndarray, n_rows: int):
+        order = np.lexsort((entries, rows))
+        self.entries, self.values = entries[order].astype(np.int32), values[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))])
 
-def count_terms(text: bytes | None, known: dict[str, float]) -> dict[str, int]:
-    """How often each known term occurs in a text."""
-    counts: Counter = Counter()
-    for word, n in Counter(words_of(text)).items():
-        for term in terms_of(word.decode()):
-            if term in known:
-                counts[term] += n
-    return counts
+    def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of ``rows`` stand, and which of ``rows`` each belongs to."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        return np.arange(len(owner)) + (self.starts[rows] - np.cumsum(sizes) + sizes)[owner], owner
+
+    def add_up(self, rows: np.ndarray, factors: np.ndarray, size: int) -> np.ndarray:
+        """Sum of the values times their row's factor, per entry."""
+        at, owner = self.of(rows)
+        return np.bincount(self.entries[at], weights=self.values[at] * factors[owner], minlength=size)
 
 
 class Neighbours:
-    """Exact cosine search over labelled examples with an upper bound per term and block."""
-
-    def __init__(self, idf: dict[str, float], ids: list, labels: np.ndarray, weights: np.ndarray,
-                 counts: list[dict[str, int]], k: int = 15):
-        self.idf, self.k = idf, k
-        self.number = {t: i for i, t in enumerate(sorted(idf))}
-        vectors = [self.vector(c) for c in counts]
-        order = sorted(range(len(ids)), key=lambda i: (vectors[i][0].tolist(), ids[i]))  # like beside like: tight bounds
-        self.ids = [ids[i] for i in order]
-        self.labels, self.weights = labels[order], weights[order]
-        postings: dict[tuple[int, int], list] = {}
-        for at, i in enumerate(order):
-            for term, value in zip(*vectors[i]):
-                postings.setdefault((int(term), at // BLOCK), []).append((at, value))
-        self.postings = {key: (np.array([a for a, _ in p]), np.array([v for _, v in p])) for key, p in postings.items()}
-        self.most = np.zeros((len(idf), -(-len(ids) // BLOCK)), dtype=np.float32)
-        for (term, block), (_, values) in self.postings.items():
-            self.most[term, block] = values.max() * 1.000001
-        self.seen: dict = {}
+    """Exact cosine search over labelled examples.
+
+    ``vocabulary`` and ``weights`` describe the terms. Entry i of ``owners, terms,
+    counts`` says how often a term occurs in an example; ``shares`` are the
+    examples' weights in the calibration.
+    """
+
+    def __init__(self, vocabulary: list[bytes], weights: np.ndarray, ids: list, labels: np.ndarray, shares: np.ndarray,
+                 owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int = 15):
+        self.number = {t: i for i, t in enumerate(vocabulary)}
+        self.weights, self.k, self.size = weights, k, len(ids)
+        values = (1 + np.log(counts)) * weights[terms]
+        values = values / np.sqrt(np.bincount(owners, weights=values**2, minlength=self.size))[owners]
+
+        # Examples with the same strongest term stand together, which keeps the blocks' bounds tight.
+        strongest = np.full(self.size, len(vocabulary))
+        by_value = np.argsort(values, kind="stable")
+        strongest[owners[by_value]] = terms[by_value]
+        order = np.argsort(strongest, kind="stable")
+        place = np.argsort(order)[owners]
+        self.ids, self.labels = [ids[i] for i in order], labels[order]
+        self.examples = Lists(place, terms, values, self.size)
+        self.postings = Lists(terms, place, values, len(vocabulary))
+
+        spot = np.repeat(np.arange(len(vocabulary)), np.diff(self.postings.starts)), self.postings.entries // BLOCK
+        first = np.flatnonzero((np.diff(spot[0], prepend=-1) != 0) | (np.diff(spot[1], prepend=-1) != 0))
+        most = np.maximum.reduceat(self.postings.values, first) if len(first) else np.empty(0)
+        self.blocks = Lists(spot[0][first], spot[1][first], most, len(vocabulary))
+        self.most = np.zeros(len(vocabulary))
+        np.maximum.at(self.most, terms, values)
+
         # Examples without any term say how likely such documents are toxic.
-        bare = np.array([not len(vectors[i][0]) for i in order], dtype=bool)
-        total = self.weights[bare].sum()
-        self.bare = float((self.weights * self.labels)[bare].sum() / total) if total else 0.0
+        shares, bare = shares[order], strongest[order] == len(vocabulary)
+        self.bare = float(np.average(self.labels[bare], weights=shares[bare])) if bare.any() else 0.0
         self.curve = np.array([0.0, 1.0])
         rows = np.flatnonzero(~bare)
-        if len(rows) and len(set(self.labels[rows])) == 2:
-            votes = [self.vote(self.nearest(*vectors[order[at]], skip=at)) for at in rows]
-            self.curve = fit_logistic(np.array(votes)[:, None], self.labels[rows], self.weights[rows])
+        if len(set(self.labels[rows])) == 2:
+            votes = [self.vote(self.nearest(*self.example(i), skip=i)) for i in rows]
+            self.curve = fit_logistic(np.array(votes)[:, None], self.labels[rows], shares[rows])
         elif len(rows):
             self.curve = np.array([6.0 * (2 * self.labels[rows][0] - 1), 0.0])
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and their normalised weights."""
-        terms = sorted((self.number[t], (1 + np.log(n)) * self.idf[t]) for t, n in counts.items())
-        if not terms:
+    def example(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.examples.starts[i], self.examples.starts[i + 1])
+        return self.examples.entries[part], self.examples.values[part]
+
+    def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a text's known terms and their normalised weights."""
+        found = sorted((self.number[w], n) for w, n in Counter(words_of(text)).items() if w in self.number)
+        if not found:
             return np.empty(0, dtype=int), np.empty(0)
-        at, values = np.array([t for t, _ in terms]), np.array([v for _, v in terms])
-        return at, values / np.linalg.norm(values)
-
-    def nearest(self, terms: np.ndarray, values: np.ndarray, skip: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples that share a term, as (cosine, position)."""
-        bounds = values @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if not bounds[block] or len(best) == self.k and bounds[block] < best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, value in zip(terms, values):
-                if (found := self.postings.get((int(term), int(block)))) is not None:
-                    scores[found[0] - block * BLOCK] += value * found[1]
-            near = [(round(float(scores[i]), 9), int(block * BLOCK + i)) for i in np.flatnonzero(scores)]
-            best = sorted(best + [x for x in near if x[1] != skip], key=lambda x: (-x[0], x[1]))[:self.k]
-        return best
+        terms, counts = np.array(found).T
+        values = (1 + np.log(counts)) * self.weights[terms]
+        return terms, values / np.linalg.norm(values)
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray, skip: int = -1, slack: float = 0.02) -> list[tuple[float, int]]:
+        """The ``k`` most similar examples that share a term, as (cosine, position).
+
+        Strong terms are added up over all examples. What the others, together at
+        most ``slack``, can still add is bounded per block; only examples that may
+        reach the ``k`` best are then compared in full.
+        """
+        if not len(terms):
+            return []
+        strength = values * self.most[terms]
+        order = np.argsort(-strength, kind="stable")
+        n = int(np.searchsorted(np.cumsum(strength[order]), strength.sum() - slack)) + 1
+        strong, weak = order[:n], order[n:]
+        scores = self.postings.add_up(terms[strong], values[strong], self.size)
+        room = self.blocks.add_up(terms[weak], values[weak], -(-self.size // BLOCK))
+        bounds = scores + np.repeat(room, BLOCK)[:self.size]
+        if skip >= 0:
+            scores[skip] = bounds[skip] = 0
+        least = np.partition(scores, -self.k)[-self.k] if self.size > self.k else 0
+        near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
+
+        query = np.zeros(len(self.weights))
+        query[terms] = values
+        at, owner = self.examples.of(near)
+        exact = np.bincount(owner, weights=query[self.examples.entries[at]] * self.examples.values[at], minlength=len(near))
+        exact = exact.round(9)
+        best = [i for i in np.lexsort((near, -exact))[:self.k] if exact[i] > 0]
+        return [(float(exact[i]), int(near[i])) for i in best]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic among neighbours, the closer the heavier."""
         if not near:
             return 0.0
-        at = np.array([i for _, i in near])
-        heavy = self.weights[at] / (1.05 - np.array([s for s, _ in near]))
-        return float((heavy * self.labels[at]).sum() / heavy.sum())
+        heavy = 1 / (1.05 - np.array([s for s, _ in near]))
+        return float((heavy * self.labels[[i for _, i in near]]).sum() / heavy.sum())
 
     def score(self, text: bytes | None) -> tuple[float, list]:
-        counts = count_terms(text, self.idf)
-        if not counts:
+        near = self.nearest(*self.vector(text))
+        if not near:
             return self.bare, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.seen:
-            if len(self.seen) > 20_000:
-                self.seen.clear()
-            near = self.nearest(*self.vector(counts))
-            self.seen[key] = (float(logistic(self.curve[0] + self.curve[1] * self.vote(near))) if near else self.bare,
-                              [self.ids[i] for _, i in near])
-        return self.seen[key]
+        return float(logistic(self.curve[0] + self.curve[1] * self.vote(near))), [self.ids[i] for _, i in near]
+
+
+def document_frequencies(docs: DataFrame, vocabulary: list[bytes], text_col: str = "text") -> tuple[int, np.ndarray]:
+    """Number of all documents, and of those that hold each term."""
+    number = {t: i for i, t in enumerate(vocabulary)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(number) + 1, dtype=np.int64)  # the last one counts documents
+        for batch in batches:
+            for text in bytes_column(batch, text_col):
+                found[[number[w] for w in set(words_of(text)) if w in number]] += 1
+            found[-1] += batch.num_rows
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["term", "n"])
+
+    totals = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(number) + 1)
+    out[totals["term"].to_numpy()] = totals["n"].to_numpy()
+    return int(out[-1]), out[:-1]
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
-          *, most: int = 2500, terms: int = 4000, least_docs: int = 6, least_odds: float = 2.5) -> Neighbours:
-    """Index at most ``most`` labelled examples per class over at most ``terms`` terms.
+          *, most: int = 2500) -> Neighbours:
+    """Index at most ``most`` labelled examples per class by all their words.
 
-    Terms must be in ``least_docs`` examples and at least ``least_odds`` (log odds)
-    more frequent in one class than in the other. These bounds keep the index at a
-    few megabytes, whatever the size of the corpus.
+    Only the examples' word counts reach the driver. Without labelled examples
+    every document scores 0.
     """
     sample = labelled_sample(docs, labels, id_col, label_col, most).repartition(32, "id")
-    flat = map_rows(sample, lambda b: {"terms": [
-        sorted({x for w in set(words_of(t)) for x in terms_of(w.decode())}) for t in bytes_column(b, "text")],
-                                       "label": b.column("label")}, "terms array<string>, label int")
-    size = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    toxic, clean = size.get(1, 0), size.get(0, 0)
-    hits = flat.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(
-        F.sum("label").alias("t"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_docs)
-    odds = F.abs(F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (clean + 1)))
-    chosen = hits.withColumn("odds", odds).where(F.col("odds") >= least_odds).orderBy(
-        (F.col("odds") * F.sqrt("n")).desc(), "term").limit(terms).collect()
-    idf = {r.term: float(np.log((toxic + clean + 1) / r.n)) for r in chosen}
 
     def counts(batch: pa.RecordBatch) -> dict:
+        found = [sorted(Counter(words_of(t)).items()) for t in bytes_column(batch, "text")]
         return {"id": batch.column("id"), "label": batch.column("label"), "weight": batch.column("weight"),
-                "counts": [sorted(count_terms(t, idf).items()) for t in bytes_column(batch, "text")]}
+                "words": [[w for w, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]}
 
     kind = sample.schema["id"].dataType.simpleString()
-    rows = map_rows(sample, counts, f"id {kind}, label int, weight double, counts map<string,int>").orderBy("id").collect()
-    return Neighbours(idf, [r.id for r in rows], np.array([r.label for r in rows], dtype=float),
-                      np.array([r.weight for r in rows], dtype=float), [r.counts for r in rows])
+    rows = map_rows(sample, counts, f"id {kind}, label int, weight double, words array<string>, counts array<int>")
+    got = rows.orderBy("id", "label", "words").toArrow().combine_chunks()
+    words = pc.list_flatten(got["words"]).combine_chunks().dictionary_encode()
+    owners = pc.list_parent_indices(got["words"]).to_numpy()
+    terms, vocabulary = words.indices.to_numpy(), [w.encode() for w in words.dictionary.to_pylist()]
+
+    label = got["label"].to_numpy().astype(float)
+    n_docs, found = document_frequencies(docs, vocabulary)
+    telling = class_weights(np.bincount(terms, weights=label[owners], minlength=len(vocabulary)),
+                            np.bincount(terms, minlength=len(vocabulary)), label.sum(), len(label) - label.sum())
+    return Neighbours(vocabulary, np.log((n_docs + 1) / found) * telling, got["id"].to_pylist(), label,
+                      got["weight"].to_numpy(), owners, terms, pc.list_flatten(got["counts"]).to_numpy())
 
 
 def score_toxicity(docs: DataFrame, index: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
