@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import bytes_column, fit_logistic, labelled_sample, logistic, map_rows, words_of
 
-BLOCK = 64
+BLOCK = 64  # examples
+LONG_LIST = 20  # terms in more than one of so many examples have long lists
+TEXTS_AT_ONCE = 100
+MARGIN = 1e-5  # above the rounding error of rough scores
 
 
 def class_weights(toxic: np.ndarray, total: np.ndarray, n_toxic: float, n_clean: float, prior: float = 5.0) -> np.ndarray:
@@ -80,12 +84,16 @@ class Neighbours:
         self.examples = Lists(place, terms, values, self.size)
         self.postings = Lists(terms, place, values, len(vocabulary))
 
-        spot = np.repeat(np.arange(len(vocabulary)), np.diff(self.postings.starts)), self.postings.entries // BLOCK
-        first = np.flatnonzero((np.diff(spot[0], prepend=-1) != 0) | (np.diff(spot[1], prepend=-1) != 0))
-        most = np.maximum.reduceat(self.postings.values, first) if len(first) else np.empty(0)
-        self.blocks = Lists(spot[0][first], spot[1][first], most, len(vocabulary))
-        self.most = np.zeros(len(vocabulary))
-        np.maximum.at(self.most, terms, values)
+        # Long lists are kept as a table beside the highest value of each block.
+        self.n_blocks = -(-self.size // BLOCK)
+        frequent = np.flatnonzero(np.diff(self.postings.starts) * LONG_LIST > self.size)
+        self.place = np.full(len(vocabulary), -1)
+        self.place[frequent] = np.arange(len(frequent))
+        self.common = np.zeros((len(frequent), self.n_blocks * BLOCK), dtype=np.float32)
+        at, owner = self.postings.of(frequent)
+        self.common[owner, self.postings.entries[at]] = self.postings.values[at]
+        self.most = self.common.reshape(len(frequent), self.n_blocks, BLOCK).max(axis=2, initial=0)
+        self.query = np.zeros(len(vocabulary))  # the text being compared; all zero in between
 
         # Examples without any term say how likely such documents are toxic.
         shares, bare = shares[order], strongest[order] == len(vocabulary)
@@ -93,7 +101,8 @@ class Neighbours:
         self.curve = np.array([0.0, 1.0])
         rows = np.flatnonzero(~bare)
         if len(set(self.labels[rows])) == 2:
-            votes = [self.vote(self.nearest(*self.example(i), skip=i)) for i in rows]
+            votes = [self.vote(near) for part in np.split(rows, range(TEXTS_AT_ONCE, len(rows), TEXTS_AT_ONCE))
+                     for near in self.nearest([self.example(i) for i in part], skip=part.tolist())]
             self.curve = fit_logistic(np.array(votes)[:, None], self.labels[rows], shares[rows])
         elif len(rows):
             self.curve = np.array([6.0 * (2 * self.labels[rows][0] - 1), 0.0])
@@ -104,41 +113,46 @@ class Neighbours:
 
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of a text's known terms and their normalised weights."""
-        found = sorted((self.number[w], n) for w, n in Counter(words_of(text)).items() if w in self.number)
-        if not found:
-            return np.empty(0, dtype=int), np.empty(0)
-        terms, counts = np.array(found).T
+        found = np.fromiter(map(self.number.get, words_of(text), repeat(-1)), dtype=int)
+        terms, counts = np.unique(found[found >= 0], return_counts=True)
         values = (1 + np.log(counts)) * self.weights[terms]
-        return terms, values / np.linalg.norm(values)
+        return terms, values / np.sqrt(values @ values) if len(terms) else values
 
-    def nearest(self, terms: np.ndarray, values: np.ndarray, skip: int = -1, slack: float = 0.02) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples that share a term, as (cosine, position).
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: list[int] | None = None) -> list[list[tuple[float, int]]]:
+        """For each vector the ``k`` most similar examples that share a term, as (cosine, position).
 
-        Strong terms are added up over all examples. What the others, together at
-        most ``slack``, can still add is bounded per block; only examples that may
-        reach the ``k`` best are then compared in full.
+        Terms with short lists are added up over all examples. What terms with long
+        lists can add is bounded per block of examples, and a block is compared only
+        with vectors for which it may hold one of the ``k`` best.
         """
-        if not len(terms):
-            return []
-        strength = values * self.most[terms]
-        order = np.argsort(-strength, kind="stable")
-        n = int(np.searchsorted(np.cumsum(strength[order]), strength.sum() - slack)) + 1
-        strong, weak = order[:n], order[n:]
-        scores = self.postings.add_up(terms[strong], values[strong], self.size)
-        room = self.blocks.add_up(terms[weak], values[weak], -(-self.size // BLOCK))
-        bounds = scores + np.repeat(room, BLOCK)[:self.size]
-        if skip >= 0:
-            scores[skip] = bounds[skip] = 0
-        least = np.partition(scores, -self.k)[-self.k] if self.size > self.k else 0
-        near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
-
-        query = np.zeros(len(self.weights))
-        query[terms] = values
+        scores = np.zeros((len(vectors), self.n_blocks * BLOCK), dtype=np.float32)
+        common = np.zeros((len(vectors), len(self.common)), dtype=np.float32)
+        for row, (terms, values) in enumerate(vectors):
+            place = self.place[terms]
+            scores[row, :self.size] = self.postings.add_up(terms[place < 0], values[place < 0], self.size)
+            common[row, place[place >= 0]] = values[place >= 0]
+        if skip:
+            scores[np.arange(len(skip)), skip] = -9
+        least = self.kth_best(scores)
+        bounds = scores.reshape(len(vectors), self.n_blocks, BLOCK).max(axis=2) + common @ self.most
+        for block in range(self.n_blocks):
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            rows = np.flatnonzero(bounds[:, block] >= least - MARGIN)
+            scores[rows, part] += common[rows] @ self.common[:, part]
+        return list(map(self.best, vectors, scores, self.kth_best(scores)))
+
+    def kth_best(self, scores: np.ndarray) -> np.ndarray:
+        return np.partition(scores, -self.k, axis=1)[:, -self.k] if self.size > self.k else np.zeros(len(scores))
+
+    def best(self, vector: tuple[np.ndarray, np.ndarray], scores: np.ndarray, least: float) -> list[tuple[float, int]]:
+        """The ``k`` best of those whose rough score comes near ``least``, by their cosine in full precision."""
+        near = np.flatnonzero((scores > 0) & (scores >= least - MARGIN))
         at, owner = self.examples.of(near)
-        exact = np.bincount(owner, weights=query[self.examples.entries[at]] * self.examples.values[at], minlength=len(near))
+        self.query[vector[0]] = vector[1]
+        exact = np.bincount(owner, weights=self.query[self.examples.entries[at]] * self.examples.values[at], minlength=len(near))
+        self.query[vector[0]] = 0
         exact = exact.round(9)
-        best = [i for i in np.lexsort((near, -exact))[:self.k] if exact[i] > 0]
-        return [(float(exact[i]), int(near[i])) for i in best]
+        return [(float(exact[i]), int(near[i])) for i in np.lexsort((near, -exact))[:self.k]]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic among neighbours, the closer the heavier."""
@@ -147,11 +161,12 @@ class Neighbours:
         heavy = 1 / (1.05 - np.array([s for s, _ in near]))
         return float((heavy * self.labels[[i for _, i in near]]).sum() / heavy.sum())
 
-    def score(self, text: bytes | None) -> tuple[float, list]:
-        near = self.nearest(*self.vector(text))
-        if not near:
-            return self.bare, []
-        return float(logistic(self.curve[0] + self.curve[1] * self.vote(near))), [self.ids[i] for _, i in near]
+    def score(self, texts: list[bytes | None]) -> Iterator[tuple[float, list]]:
+        """Score and ids of the nearest examples, for each text."""
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            for near in self.nearest([self.vector(t) for t in texts[first:first + TEXTS_AT_ONCE]]):
+                score = logistic(self.curve[0] + self.curve[1] * self.vote(near)) if near else self.bare
+                yield float(score), [self.ids[i] for _, i in near]
 
 
 def document_frequencies(docs: DataFrame, vocabulary: list[bytes], text_col: str = "text") -> tuple[int, np.ndarray]:
@@ -213,7 +228,7 @@ def score_toxicity(docs: DataFrame, index: Neighbours, id_col: str = "doc_id", t
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batch: pa.RecordBatch) -> dict:
-        scores, evidence = zip(*map(index.score, bytes_column(batch, "text")))
+        scores, evidence = zip(*index.score(bytes_column(batch, "text")))
         return {"id": batch.column("id"), "score": scores, "evidence": evidence}
 
     return map_rows(rows, run, f"id {kind}, score double, evidence array<{kind}>")

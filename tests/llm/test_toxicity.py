@@ -38,11 +38,9 @@ def test_nearest_equals_full_scan(labelled, index):
         query[terms] = values
         cosines = (vectors @ query).round(9)
         order = [i for i in np.lexsort((np.arange(index.size), -cosines))[:index.k] if cosines[i] > 0]
-        for slack in (0.0, 0.02, 0.5, 9.0):
-            found = index.nearest(terms, values, slack=slack)
-            assert np.allclose([s for s, _ in found], cosines[order], atol=1e-8)
-            assert sorted(i for _, i in found if cosines[i] > cosines[order[-1]] + 1e-8) == sorted(
-                i for i in order if cosines[i] > cosines[order[-1]] + 1e-8)
+        found = index.nearest([(terms, values)])[0]
+        assert np.allclose([s for s, _ in found], cosines[order], atol=1e-8)
+        assert {i for s, i in found if s > found[-1][0] + 1e-8} == {i for i in order if cosines[i] > found[-1][0] + 1e-8}
 
 
 def test_document_frequencies_cover_all_documents(labelled):
