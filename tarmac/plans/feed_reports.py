@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.plans.airline import FEEDS, LAST_UPDATED, RESCUED, SOURCE_FILE, Lake, cdc, read_raw
+from tarmac.functions.money import CENTS, cents
+from tarmac.plans.airline import (BOOKINGS, FEEDS, LAST_UPDATED, RESCUED, SOURCE_FILE, Lake, accepted_changes, cdc, read_raw,
+                                  silver_from_changes)
 from tarmac.sources import landing
 
 
@@ -268,3 +270,40 @@ def airport_city_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_airports"),
         F.array_sort(F.collect_list("airport_id")).alias("airport_ids"),
     ).where(F.col("n_airports") >= 2)
+
+
+# ------------------------------------------------------------------ booking lines
+
+def booking_line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every bronze booking line, counted per file, and the revenue each file still stands for."""
+    return line_fates(read_raw(spark, data_dir, BOOKINGS))
+
+
+def line_fates(bronze: DataFrame) -> DataFrame:
+    """Per file of bronze bookings: lines dropped for want of a booking id, replaced by another line of the same
+    ingest time, unchanged against the version before, and starting a superseded or the current version.
+
+    Lines and versions are counted apart and added up per file, so a file without a name is reported like any other.
+    """
+    key = BOOKINGS.key
+    changes = accepted_changes(bronze.drop(RESCUED), BOOKINGS)
+    kept = cdc.dedup(changes, [key], LAST_UPDATED, tie_break=[SOURCE_FILE]).select(key, LAST_UPDATED, SOURCE_FILE, "amount")
+    versions = silver_from_changes(changes, BOOKINGS).select(
+        key, F.col(cdc.START_AT).alias(LAST_UPDATED), F.col(cdc.END_AT).isNull().alias("open"))
+    started = kept.join(versions, [key, LAST_UPDATED], "left")
+
+    none = F.lit(0).cast("long")
+    lines = bronze.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(key).isNull()).alias("n_dropped"))
+    lines = lines.select("*", *[none.alias(c) for c in ("n_kept", "n_unchanged", "n_superseded", "n_current")],
+                         F.lit(None).cast(CENTS).alias("revenue"))
+    fates = started.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("n_kept"), F.count_if(F.col("open").isNull()).alias("n_unchanged"),
+        F.count_if(~F.col("open")).alias("n_superseded"), F.count_if("open").alias("n_current"),
+        F.sum(F.when(F.col("open"), cents("amount"))).cast(CENTS).alias("revenue"))
+    fates = fates.select("*", none.alias("n_rows"), none.alias("n_dropped"))
+    counts = ("n_rows", "n_dropped", "n_kept", "n_unchanged", "n_superseded", "n_current", "revenue")
+    files = lines.unionByName(fates).groupBy(SOURCE_FILE).agg(*[F.sum(c).alias(c) for c in counts])
+    return files.select(
+        SOURCE_FILE, "n_rows", "n_dropped", (F.col("n_rows") - F.col("n_dropped") - F.col("n_kept")).alias("n_replaced"),
+        "n_unchanged", "n_superseded", "n_current", F.col("revenue").cast("double").alias("current_revenue"))

@@ -567,6 +567,32 @@ LEFT JOIN table_reads AS r ON r.principal = e.principal AND r.read_at >= g.issue
 WHERE e.privilege = 'SELECT' GROUP BY ALL
 """
 
+BOOKING_LINE_FATES_SQL = f"""
+WITH r AS (
+  SELECT source_file, booking_id, last_updated, {_double('amount')} AS amount, passenger_id, flight_id,
+         {_date('booking_date')} AS booking_date, status
+  FROM raw_bookings),
+k AS (
+  SELECT *, booking_id IS NOT NULL AND row_number() OVER (
+              PARTITION BY booking_id, last_updated
+              ORDER BY source_file DESC NULLS LAST, {", ".join(f"{t} DESC NULLS LAST" for t in _TRACKED)}) = 1 AS kept
+  FROM r),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"lag({t}) OVER w IS DISTINCT FROM {t}" for t in _TRACKED)} AS starts
+  FROM k WHERE kept WINDOW w AS (PARTITION BY booking_id ORDER BY last_updated)),
+f AS (
+  SELECT source_file, amount, CASE WHEN NOT starts THEN 'unchanged'
+           WHEN last_updated = max(last_updated) FILTER (starts) OVER (PARTITION BY booking_id) THEN 'current'
+           ELSE 'superseded' END AS fate
+  FROM c
+  UNION ALL
+  SELECT source_file, amount, CASE WHEN booking_id IS NULL THEN 'dropped' ELSE 'replaced' END FROM k WHERE NOT kept)
+SELECT source_file, count(*), count(*) FILTER (fate = 'dropped'), count(*) FILTER (fate = 'replaced'),
+       count(*) FILTER (fate = 'unchanged'), count(*) FILTER (fate = 'superseded'), count(*) FILTER (fate = 'current'),
+       CAST(sum(CAST(round(amount, 2) AS DECIMAL(38, 2))) FILTER (fate = 'current') AS DOUBLE)
+FROM f GROUP BY source_file
+"""
+
 REFERENCE_SQL = {
     "bookings_clean_view": BOOKINGS_CLEAN_VIEW_SQL,
     "passengers_clean_view": PASSENGERS_CLEAN_VIEW_SQL,
@@ -621,4 +647,5 @@ REFERENCE_SQL = {
     "revenue_bridge_by_airline": REVENUE_BRIDGE_BY_AIRLINE_SQL,
     "revenue_by_tier_at_booking": REVENUE_BY_TIER_AT_BOOKING_SQL,
     "privilege_usage": PRIVILEGE_USAGE_SQL,
+    "booking_line_fates": BOOKING_LINE_FATES_SQL,
 }

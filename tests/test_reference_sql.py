@@ -61,6 +61,7 @@ JOBS = {
     "revenue_bridge_by_airline": gold.revenue_bridge_by_airline,
     "revenue_by_tier_at_booking": gold.revenue_by_tier_at_booking,
     "privilege_usage": governance.privilege_usage,
+    "booking_line_fates": feed_reports.booking_line_fates,
 }
 
 
@@ -75,7 +76,7 @@ def test_matches_reference_sql(spark, sf_small, name):
                                   "file_ingest_report", "bookings_star", "events_dedup_changes",
                                   "booking_change_summary", "flight_booking_load", "top_passengers_by_revenue",
                                   "passenger_history", "booking_curve_by_airline", "revenue_bridge_by_airline",
-                                  "revenue_by_tier_at_booking", "privilege_usage", "quality_quarantine"])
+                                  "revenue_by_tier_at_booking", "privilege_usage", "quality_quarantine", "booking_line_fates"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).collect()
     assert_same(got, duckdb_rows(odd_dir, REFERENCE_SQL[name]))
