@@ -135,8 +135,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     *, seed: int = 7, **plan) -> DataFrame:
     """The mixed corpus: a row per copy taken, dealt to shards and shuffled inside each.
 
-    Adds ``mix_shard`` and ``mix_copy`` to the columns of ``docs``.
+    Adds ``mix_shard`` and ``mix_copy`` to the columns of ``docs``; those of an
+    earlier mix are replaced.
     """
+    docs = docs.drop("mix_shard", "mix_copy")
     taken = mixture(docs, id_col, text_col, source_col, seed=seed, **plan).where(F.size("shards") > 0)
     copies = taken.select(F.col("id").alias(id_col), F.posexplode("shards").alias("mix_copy", "mix_shard")).distinct()
     mixed = docs.join(copies, id_col)
