@@ -66,3 +66,19 @@ def test_superseded_versions_go_once_nobody_reads_them(spark, table):
     storage._made.discard(table.path(1))  # as if another run had written it
     table.compact()
     assert table.remove_superseded() == [2] and table.versions() == [1, 3]
+
+
+def test_compaction_sizes_files_by_stored_bytes(spark, tmp_lake):
+    """Small shuffle targets stand for larger tables here: they must not split compacted files."""
+    rows = spark.range(200_000).selectExpr("id as k", "sha1(string(id)) as v", "id % 3 as day")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        for by, files in ((None, 1), ("day", 3)):
+            made = VersionedTable(spark, f"{tmp_lake}/{by}", by)
+            made.write(rows.repartition(4), 0, balanced=False)
+            assert len(made.files(made.compact())) == files and made.read().count() == 200_000
+    finally:
+        for name in small:
+            spark.conf.unset(name)
