@@ -144,3 +144,19 @@ def test_append_only_reader_skips_changing_commits(spark):
     )
     kept = cdc.skip_changing_commits(feed, ["id"], ["commit_id"])
     assert sorted(r.id for r in kept.collect()) == [1, 2, 4]
+
+
+def test_hot_keys_alone_are_reduced_before_the_shuffle_by_key(spark):
+    """One made-up key holds half of all rows, many of them at one instant."""
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) as k", "id % 5 as s", "id % 7 as v", "id as x")
+    hist = cdc.history(rows, ["k"], "s", ["v"], carry=["x"])
+    # Only the reduction of hot keys aggregates whole rows; all others are sorted once, for the windows.
+    assert hist._jdf.queryExecution().executedPlan().toString().count("SortAggregate") <= 2
+    last = {}
+    for i in range(0, 40_000, 2):
+        last[i % 5] = max(last.get(i % 5, (-1, -1)), (i % 7, i))  # the greatest values win a tie
+    got = {r["__START_AT"]: (r.v, r.x) for r in hist.where("k = 0").collect()}
+    assert got == {0: last[4]}  # the greatest value is 6 each time, so there is one version
+    assert hist.count() == 20_001
+    newest = cdc.newest(rows, ["k"], ["s", "x"])
+    assert newest.where("k = 0").collect()[0].x == 39_994 and newest.count() == 20_001
