@@ -60,9 +60,12 @@ def apply_bookings_batch(spark: SparkSession, spec: RevenueSpec, batch_id: int)
     if not log.has_batch(batch_id):
         return  # no row of the batch was accepted
     keys = spark.read.parquet(f"{log.root}/{log.name(batch_id)}").select("booking_id").distinct()
-    after = cdc.current(hist.read(hist.latest_with(batch_id))).join(keys, "booking_id", "left_semi")
-    delta = _per_flight(after, 1)
-    before_version = hist.latest_with(batch_id - 1)
+    after_version, before_version = hist.latest_with(batch_id), hist.latest_with(batch_id - 1)
+    # A merge writes the rows of just these bookings, unless the table was rewritten since.
+    merged_alone = before_version is not None and after_version == before_version + 1
+    after = hist.replacing_rows(after_version) if merged_alone else None
+    after = hist.read(after_version).join(keys, "booking_id", "left_semi") if after is None else after
+    delta = _per_flight(cdc.current(after), 1)
     if before_version is not None:
         before = cdc.current(hist.read(before_version)).join(keys, "booking_id", "left_semi")
         delta = delta.unionByName(_per_flight(before, -1))

@@ -82,3 +82,11 @@ def test_compaction_sizes_files_by_stored_bytes(spark, tmp_lake):
     finally:
         for name in small:
             spark.conf.unset(name)
+
+
+def test_a_version_tells_the_rows_it_replaced(spark, tmp_lake):
+    table = VersionedTable(spark, f"{tmp_lake}/replacing")
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    table.replace(spark.createDataFrame([("b", 2)], "k string, v int"), spark.createDataFrame([("b",)], "k string"), 0, 1)
+    assert table.replacing_rows(0) is None
+    assert [tuple(r) for r in table.replacing_rows(1).collect()] == [("b", 2)]
