@@ -16,7 +16,7 @@ def test_parse_double(spark):
     cases = {
         "123.45": 123.45, " 12 ": 12.0, "-5": -5.0, "1e3": 1000.0, "+2.5": 2.5, "7.": 7.0,
         "n/a": None, "USD 5.00": None, "1,234.56": None, "5d": None, "1_000": None, "NaN": None,
-        "Infinity": None, "": None, None: None, ".5": None,
+        "Infinity": None, "": None, None: None, ".5": None, "\x0b\f5\r\n": 5.0, "\u00a05": None, "5\x01": None,
     }
     for text, expected in cases.items():
         assert _one(spark, parse_double, text) == expected, text
@@ -27,11 +27,19 @@ def test_parse_date(spark):
         "2025-02-28": dt.date(2025, 2, 28), "2024-11-13T10:15:00": dt.date(2024, 11, 13),
         "2025-02-30": None, "01/02/2025": None, "not-a-date": None, "2025-03": None, "2025": None,
         "2025/03/04": None, " 2025-01-01": None, None: None,
+        "0001-01-01": dt.date(1, 1, 1), "2025-01-01Tx": dt.date(2025, 1, 1), "2025-13-01": None,
     }
     for text, expected in cases.items():
         assert _one(spark, parse_date, text) == expected, text
 
 
+def test_typed_columns_parse_without_slow_patterns(spark):
+    """Every row of a feed is parsed several times on its way to silver."""
+    plan = spark.range(1).select(F.col("id").cast("string").alias("x")).select(parse_double("x"), parse_date("x"))
+    steps = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in steps and "gettimestamp" not in steps
+
+
 def test_tidy_text(spark):
     cases = {
         "  aDA  lovelace ": "Ada  Lovelace", "sean o'BRIEN": "Sean O'brien", "jean-LUC": "Jean-luc",
