@@ -23,6 +23,14 @@ def test_booking_history_shuffles_twice_and_prunes(spark, sf_small):
     assert "_rescued_data" not in scan
 
 
+def test_bookings_are_sorted_by_hash_before_id(spark, sf_small):
+    """Booking ids begin alike, so that sorting by their text alone compares them whole."""
+    lake = Lake.from_raw(spark, sf_small)
+    for bookings in (lake.silver("bookings"), lake.fact()):
+        sorts = re.findall(r"\bSort \[(\w+)#\d+L? ASC", _plan(bookings))
+        assert sorts[0] != "booking_id"  # the last sort; the few rows of hot keys are sorted before
+
+
 def test_revenue_pre_aggregates_the_fact_per_flight(spark, sf_small):
     plan = _plan(gold.revenue_by_airline(spark, sf_small))
     assert "SortMergeJoin" not in plan or "BroadcastHashJoin" in plan
