@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from helpers import assert_same
 
+from tarmac.operators import cdc
 from tarmac.plans import late_files, pipeline
 from tarmac.plans.airline import BOOKINGS, accepted_changes, order_columns, read_raw, silver
 from tarmac.plans.incremental import landed_rows
+from tarmac.sources import tables as stored_tables
 from tarmac.streaming import ingest
 
 HEADER = "booking_id,passenger_id,flight_id,amount,booking_date\n"
@@ -87,6 +89,13 @@ def test_merges_go_on_after_a_withdrawal(spark, tables):
     assert accepted_changes(rows, BOOKINGS).count() == 7
 
 
+def test_many_changed_bookings_give_the_same_feed(spark, tables, monkeypatch):
+    few = late_files.fact_change_feed(spark, tables).collect()
+    monkeypatch.setattr(cdc, "MANY_CHANGES", 0)
+    monkeypatch.setattr(stored_tables, "MANY_KEYS_BYTES", 0)
+    assert_same(late_files.fact_change_feed(spark, tables).collect(), few)
+
+
 def test_change_feed_turns_one_fact_into_the_next(spark, tables):
     got = {(r.refresh, r.booking_id): (r.change, r.amount) for r in late_files.fact_change_feed(spark, tables).collect()}
     assert got == {
